@@ -1,5 +1,5 @@
 WITH t AS (SELECT DISTINCT * FROM titles),
-parts AS (SELECT type, list_distinct(list_filter(list_transform(string_split(listed_in, ','), x -> trim(x)), x -> x <> '')) AS gs FROM t),
+parts AS (SELECT type, list_distinct(list_filter(list_transform(string_split(listed_in, ','), lambda x: trim(x)), lambda x: x <> '')) AS gs FROM t),
 g AS (SELECT type, unnest(gs) AS genre FROM parts)
 SELECT genre, count(*) AS titles,
        count(*) FILTER (WHERE type = 'Movie') AS movies,

@@ -1,0 +1,21 @@
+"""Each catalog report agrees with its reference SQL run in DuckDB."""
+
+from __future__ import annotations
+
+import pytest
+
+from quartet.jobs import catalog
+from quartet.plans.sql import all_sql
+
+from helpers import assert_same_rows, duck
+
+SQL = all_sql()
+CATALOG = sorted(n for n in SQL if hasattr(catalog, n))
+
+
+@pytest.mark.parametrize("name", CATALOG)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, data_root, name, folder):
+    base = f"{data_root}/{folder}"
+    expected = duck(base).execute(SQL[name]).df()
+    assert_same_rows(getattr(catalog, name)(spark, base), expected)
