@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["metric_catalog", "chunk_index", "series_chunks", "landed_csv", "titles",
@@ -30,6 +31,8 @@ def _norm(v, digits):
         if math.isnan(v):
             return None
         return round(v, digits)
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x, digits) for x in v.tolist())
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item(), digits)
