@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what several jobs return.
 
 Each ``<job>.sql`` file reads the input tables by their names and computes the
-same rows as the job of that name; the tests compare the two.
+same rows as the job of that name; the energy chain is composed from shared
+fragments in ``energy.py``.  The tests compare each job with its SQL.
 """
 
 from __future__ import annotations
@@ -17,4 +18,6 @@ def all_sql() -> dict[str, str]:
         if name.endswith(".sql"):
             with open(os.path.join(HERE, name)) as f:
                 out[name[:-4]] = f.read()
+    from quartet.plans.sql import energy
+    out.update(energy.QUERIES)
     return out

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -31,6 +32,12 @@ def _norm(v, digits):
         if math.isnan(v):
             return None
         return round(v, digits)
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, np.ndarray):
         return tuple(_norm(x, digits) for x in v.tolist())
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
