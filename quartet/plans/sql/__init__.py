@@ -2,7 +2,7 @@
 
 Each ``<job>.sql`` file reads the input tables by their names and computes the
 same rows as the job of that name; the energy chain is composed from shared
-fragments in ``energy.py``.  The tests compare each job with its SQL.
+fragments in ``energy.py``, telemetry cleaning and reports in ``telemetry.py``.  The tests compare each job with its SQL.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ def all_sql() -> dict[str, str]:
         if name.endswith(".sql"):
             with open(os.path.join(HERE, name)) as f:
                 out[name[:-4]] = f.read()
-    from quartet.plans.sql import energy
+    from quartet.plans.sql import energy, telemetry
     out.update(energy.QUERIES)
+    out.update(telemetry.QUERIES)
     return out

@@ -31,7 +31,7 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, digits)
+        return v
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, datetime.datetime):
@@ -52,11 +52,26 @@ def _norm(v, digits):
     return v
 
 
+def _sort_key(x):
+    if isinstance(x, float):
+        return (False, f"{x:.4f}")
+    return (x is None, str(x))
+
+
 def rows_of(pdf: pd.DataFrame, digits: int = 6) -> list[tuple]:
     out = []
     for rec in pdf.itertuples(index=False, name=None):
         out.append(tuple(_norm(v, digits) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple(_sort_key(x) for x in r))
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    if isinstance(x, (int, float)) and isinstance(y, (int, float)) \
+            and not isinstance(x, bool) and not isinstance(y, bool):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
 
 
 def assert_same_rows(spark_df, duck_pdf: pd.DataFrame, digits: int = 6) -> None:
@@ -65,4 +80,4 @@ def assert_same_rows(spark_df, duck_pdf: pd.DataFrame, digits: int = 6) -> None:
     a, b = rows_of(got, digits), rows_of(duck_pdf, digits)
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
-        assert x == y, (x, y)
+        assert _close(x, y), (x, y)
