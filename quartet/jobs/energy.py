@@ -145,12 +145,15 @@ def energy_warehouse_build(spark: SparkSession, base: str) -> DataFrame:
 def load_landed_csv(spark: SparkSession, base: str) -> DataFrame:
     (lines,) = tables(spark, base, "landed_csv")
     folder = job_folder(spark, "load_landed_csv")
-    write_table(landed.csv_load_rejects(lines, with_reason=True), f"{folder}/rejects", spark=spark)
+    # Lines are split and typed once; the rejects, the three raw tables and the
+    # long rows are all read from that written table.
+    parsed = write_table(landed.parse_landed_csv(lines), f"{folder}/parsed", spark=spark)
+    write_table(landed.rejected_lines(parsed, with_reason=True), f"{folder}/rejects", spark=spark)
     names = {"generation": E.SOURCES, "consumption": [E.LOAD], "price": [E.PRICE]}
     for category, cols in names.items():
-        write_table(landed.typed_raw_table(lines, category, cols), f"{folder}/raw_{category}",
+        write_table(landed.typed_from_parsed(parsed, category, cols), f"{folder}/raw_{category}",
                     spark=spark)
-    return landed.load_landed_csv(lines)
+    return landed.long_rows(parsed)
 
 
 def csv_load_rejects(spark: SparkSession, base: str) -> DataFrame:

@@ -46,11 +46,16 @@ def text_columns(df: DataFrame, exclude: tuple[str, ...] = ("date",)) -> list[st
 # ------------------------------------------------------------------ cleaning
 
 def dedupe_counts(raw: DataFrame) -> DataFrame:
-    """One row: rows_in, rows_out (distinct rows, nulls equal) and duplicates_dropped."""
-    rows_in = raw.agg(F.count("*").alias("rows_in"))
-    rows_out = raw.dropDuplicates().agg(F.count("*").alias("rows_out"))
-    return rows_in.crossJoin(rows_out).select(
-        "rows_in", "rows_out", (F.col("rows_in") - F.col("rows_out")).alias("duplicates_dropped"))
+    """One row: rows_in, rows_out (distinct rows, nulls equal) and duplicates_dropped.
+
+    One pass: rows are counted per distinct row (map-side combined), then the
+    group sizes are summed.
+    """
+    groups = raw.groupBy(*raw.columns).agg(F.count("*").alias("_n"))
+    totals = groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows_in"),
+                        F.count("*").alias("rows_out"))
+    return totals.select("rows_in", "rows_out",
+                         (F.col("rows_in") - F.col("rows_out")).alias("duplicates_dropped"))
 
 
 def impute_measurements(raw: DataFrame, persist: bool = True) -> DataFrame:

@@ -198,7 +198,12 @@ def parse_landed_csv(lines: DataFrame) -> DataFrame:
 
 def load_landed_csv(lines: DataFrame) -> DataFrame:
     """Accepted data lines as long rows: one per line and value column."""
-    parsed = parse_landed_csv(lines).where(F.col("reason").isNull())
+    return long_rows(parse_landed_csv(lines))
+
+
+def long_rows(parsed: DataFrame) -> DataFrame:
+    """Long rows of the accepted lines of ``parse_landed_csv`` output."""
+    parsed = parsed.where(F.col("reason").isNull())
     return (parsed.select("file_name", "line_no", F.col("ts").alias("timestamp_utc"),
                           F.posexplode(F.arrays_zip("header", "values")).alias("i", "kv"))
             .select("file_name", "line_no", F.col("kv.header").alias("column_name"),
@@ -207,8 +212,13 @@ def load_landed_csv(lines: DataFrame) -> DataFrame:
 
 def csv_load_rejects(lines: DataFrame, with_reason: bool = False) -> DataFrame:
     """Data lines the typed load rejects, unchanged, so they are kept for review."""
+    return rejected_lines(parse_landed_csv(lines), with_reason)
+
+
+def rejected_lines(parsed: DataFrame, with_reason: bool = False) -> DataFrame:
+    """Rejected lines of ``parse_landed_csv`` output."""
     cols = ["file_name", "line_no", "line"] + (["reason"] if with_reason else [])
-    return parse_landed_csv(lines).where(F.col("reason").isNotNull()).select(*cols)
+    return parsed.where(F.col("reason").isNotNull()).select(*cols)
 
 
 def file_category(file_name: Column) -> Column:
@@ -223,7 +233,12 @@ def typed_raw_table(lines: DataFrame, category: str, names: list[str]) -> DataFr
     Columns are found by header name, so files may order them differently.
     Repeated lines load repeatedly, as a bulk load does.
     """
-    parsed = (parse_landed_csv(lines).where(F.col("reason").isNull())
+    return typed_from_parsed(parse_landed_csv(lines), category, names)
+
+
+def typed_from_parsed(parsed: DataFrame, category: str, names: list[str]) -> DataFrame:
+    """The typed raw table of one category from ``parse_landed_csv`` output."""
+    parsed = (parsed.where(F.col("reason").isNull())
               .where(file_category(F.col("file_name")) == category))
     cols = [F.try_element_at("values", F.array_position("header", n).cast("int")).alias(n)
             for n in names]
