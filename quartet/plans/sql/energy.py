@@ -152,6 +152,51 @@ DAILY_ENERGY_MIX = _chain(*BASE, STAGED, HOURLY, DAILY) + """SELECT *,
             ELSE 'Autumn' END AS season
 FROM daily"""
 
+_FULL = (*BASE, STAGED, HOURLY)
+
+BY_HOUR = """by_hour AS (
+  SELECT region, CAST(hour(timestamp_local) AS INTEGER) AS hour_of_day,
+         avg(day_ahead_price_eur_mwh) AS avg_price_eur_mwh,
+         stddev_samp(day_ahead_price_eur_mwh) AS price_stddev,
+         avg(renewable_share) AS avg_renewable_share,
+         avg(total_load_mw) AS avg_load_mw,
+         CAST(count(*) FILTER (WHERE is_negative_price) AS BIGINT) AS negative_price_hour_count
+  FROM hourly GROUP BY region, hour(timestamp_local))"""
+
+PRICE_BY_HOUR_OF_DAY = _chain(*_FULL, BY_HOUR) + "SELECT * FROM by_hour"
+
+NEGATIVE_PRICE_EVENTS = _chain(*_FULL) + """SELECT region, timestamp_utc, timestamp_local, day_ahead_price_eur_mwh,
+       total_load_mw, total_generation_mw, renewable_share, residual_load_mw
+FROM hourly WHERE is_negative_price"""
+
+# December 2024, half-open.
+RENEWABLE_SHARE_IN_PERIOD = _chain(*_FULL, DAILY) + """SELECT region, avg(renewable_share) AS avg_renewable_share,
+       count(*) AS days
+FROM daily WHERE report_date >= DATE '2024-12-01' AND report_date < DATE '2025-01-01'
+GROUP BY region"""
+
+TOP_RENEWABLE_DAYS = _chain(*_FULL, DAILY) + """SELECT region, CAST(rank AS INTEGER) AS rank, report_date, renewable_share FROM (
+  SELECT region, report_date, renewable_share,
+         row_number() OVER (PARTITION BY region ORDER BY renewable_share DESC, report_date) AS rank
+  FROM daily WHERE renewable_share IS NOT NULL)
+WHERE rank <= 5"""
+
+MOST_VOLATILE_HOUR = _chain(*_FULL, BY_HOUR) + """SELECT region, hour_of_day, price_stddev FROM (
+  SELECT region, hour_of_day, price_stddev,
+         row_number() OVER (PARTITION BY region ORDER BY price_stddev DESC, hour_of_day) AS rn
+  FROM by_hour WHERE price_stddev IS NOT NULL)
+WHERE rn = 1"""
+
+TOTAL_NEGATIVE_HOURS = _chain(*_FULL) + """SELECT region, CAST(count(*) FILTER (WHERE is_negative_price) AS BIGINT) AS negative_hours
+FROM hourly GROUP BY region"""
+
+PRICE_BY_RENEWABLE_SHARE = _chain(*_FULL) + """SELECT region, band, count(*) AS hours,
+       avg(day_ahead_price_eur_mwh) AS avg_price_eur_mwh,
+       CAST(count(*) FILTER (WHERE is_negative_price) AS BIGINT) AS negative_price_hours
+FROM (SELECT *, CAST(least(10, greatest(1, floor(renewable_share * 10) + 1)) AS INTEGER) AS band
+      FROM hourly WHERE renewable_share IS NOT NULL)
+GROUP BY region, band"""
+
 QUERIES = {
     "prune_chunk_index": PRUNE_CHUNK_INDEX,
     "decode_series_chunks": DECODE_SERIES_CHUNKS,
@@ -164,4 +209,11 @@ QUERIES = {
     "stage_price": STAGE_PRICE,
     "energy_hourly": ENERGY_HOURLY,
     "daily_energy_mix": DAILY_ENERGY_MIX,
+    "price_by_hour_of_day": PRICE_BY_HOUR_OF_DAY,
+    "negative_price_events": NEGATIVE_PRICE_EVENTS,
+    "renewable_share_in_period": RENEWABLE_SHARE_IN_PERIOD,
+    "top_renewable_days": TOP_RENEWABLE_DAYS,
+    "most_volatile_hour": MOST_VOLATILE_HOUR,
+    "total_negative_hours": TOTAL_NEGATIVE_HOURS,
+    "price_by_renewable_share": PRICE_BY_RENEWABLE_SHARE,
 }
