@@ -121,8 +121,15 @@ def chunk_rows(chunks: DataFrame, index: DataFrame, date_from: str = DEFAULT_FRO
     return explode_series(chosen, ["metric_id", "region", "chunk_ts"])
 
 
+# Chunk order packed into one long, chunk start (epoch ms) then place in chunk, so
+# the first-value aggregates keep a fixed-width buffer and run as hash aggregates
+# with map-side combining.  Exact while a chunk holds fewer than 2^20 pairs and
+# chunk starts lie before the year 2245.
+POS_BITS = 20
+
+
 def _first_in_chunk_order() -> Column:
-    return F.struct("chunk_ts", "pos")
+    return F.col("chunk_ts") * F.lit(1 << POS_BITS) + F.col("pos")
 
 
 def stitch_metric_series(chunks: DataFrame, index: DataFrame, date_from: str = DEFAULT_FROM,
