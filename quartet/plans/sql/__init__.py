@@ -3,7 +3,8 @@
 Each ``<job>.sql`` file reads the input tables by their names and computes the
 same rows as the job of that name; the energy chain is composed from shared
 fragments in ``energy.py``, telemetry cleaning and reports in ``telemetry.py`` and the
-ballot-sheet steps in ``voting.py``.  The tests compare each job with its SQL.
+ballot-sheet steps in ``voting.py``, exact consensus and its comparisons with
+Borda in ``consensus.py``.  The tests compare each job with its SQL.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ def all_sql() -> dict[str, str]:
         if name.endswith(".sql"):
             with open(os.path.join(HERE, name)) as f:
                 out[name[:-4]] = f.read()
-    from quartet.plans.sql import energy, telemetry, voting
+    from quartet.plans.sql import consensus, energy, telemetry, voting
     out.update(energy.QUERIES)
     out.update(telemetry.QUERIES)
     out.update(voting.QUERIES)
+    out.update(consensus.QUERIES)
     return out
