@@ -106,6 +106,54 @@ TOP_EFFICIENCY_RECORDS = CLEANED + """SELECT CAST(row_number() OVER (ORDER BY ef
 FROM efficiency WHERE efficiency_score IS NOT NULL
 ORDER BY efficiency_score DESC, record_id LIMIT 10"""
 
+CAPPED = ["throughput_mbps", "latency_ms", "data_usage_gb", "download_speed_mbps",
+          "upload_speed_mbps", "packet_loss_percent", "jitter_ms"]
+ANOMALY = ["latency_ms", "packet_loss_percent", "call_drop_rate", "throughput_mbps"]
+CORRELATION = NUMERIC + ["year", "month", "hour", "signal_quality", "efficiency_score"] + [
+    f"{c}_capped" for c in CAPPED]
+
+_FENCES = ",\n         ".join(
+    f"quantile_cont({c}, 0.25) AS q1_{c}, quantile_cont({c}, 0.75) AS q3_{c}" for c in CAPPED)
+_CLIPS = ",\n         ".join(
+    f"CASE WHEN {c} < q1_{c} - 1.5 * (q3_{c} - q1_{c}) THEN q1_{c} - 1.5 * (q3_{c} - q1_{c}) "
+    f"WHEN {c} > q3_{c} + 1.5 * (q3_{c} - q1_{c}) THEN q3_{c} + 1.5 * (q3_{c} - q1_{c}) "
+    f"ELSE {c} END AS {c}_capped" for c in CAPPED)
+_MOMENTS = ",\n         ".join(
+    f"avg({c}) AS mu_{c}, stddev_pop({c}) AS sd_{c}" for c in ANOMALY)
+_ZFLAG = " OR ".join(
+    f"coalesce(sd_{c} > 0 AND abs(({c} - mu_{c}) / sd_{c}) > 3, false)" for c in ANOMALY)
+
+FULL = CLEANED + f""",
+fences AS (SELECT {_FENCES} FROM scored),
+moments AS (SELECT {_MOMENTS} FROM scored),
+full_rows AS (
+  SELECT e.*,
+         CASE WHEN s.mx = s.mn THEN 50.0
+              ELSE round_even((e.signal_strength_dbm - s.mn) / (s.mx - s.mn) * 100.0 * 100, 0) / 100
+         END AS signal_quality,
+         {_CLIPS},
+         {_ZFLAG} AS anomaly_z_any
+  FROM efficiency e, signal_range s, fences, moments)
+"""
+
+TELEMETRY_NULL_PROFILE = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if c in NUMERIC else "") + ") AS nulls, count(*) AS rows FROM measurements"
+    for c in ["record_id", "date", *TEXT, *NUMERIC])
+
+CAP_OUTLIERS_IQR = FULL + "SELECT record_id, " + ", ".join(f"{c}_capped" for c in CAPPED) + " FROM full_rows"
+
+ZSCORE_ANOMALIES = FULL + "SELECT record_id, " + ", ".join(ANOMALY) + ", anomaly_z_any FROM full_rows"
+
+SIGNAL_THROUGHPUT_CORR = CLEANED + "SELECT corr(throughput_mbps, signal_quality) AS correlation FROM quality"
+
+CORRELATION_MATRIX = FULL + "SELECT col_a, col_b, r FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, {i} AS o, "
+    f"CASE WHEN var_pop({a}) FILTER (WHERE {b} IS NOT NULL) > 0 "
+    f"AND var_pop({b}) FILTER (WHERE {a} IS NOT NULL) > 0 "
+    f"THEN corr({a}, {b}) END AS r FROM full_rows"
+    for i, (a, b) in enumerate((a, b) for a in CORRELATION for b in CORRELATION)) + ")"
+
 QUERIES = {
     "dedupe_measurements": DEDUPE_MEASUREMENTS,
     "impute_measurements": IMPUTE_MEASUREMENTS,
@@ -120,4 +168,9 @@ QUERIES = {
     "throughput_by_weather": THROUGHPUT_BY_WEATHER,
     "usage_by_device": USAGE_BY_DEVICE,
     "top_efficiency_records": TOP_EFFICIENCY_RECORDS,
+    "telemetry_null_profile": TELEMETRY_NULL_PROFILE,
+    "cap_outliers_iqr": CAP_OUTLIERS_IQR,
+    "zscore_anomalies": ZSCORE_ANOMALIES,
+    "signal_throughput_corr": SIGNAL_THROUGHPUT_CORR,
+    "correlation_matrix": CORRELATION_MATRIX,
 }
