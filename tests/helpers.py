@@ -32,6 +32,8 @@ def _norm(v, digits):
         if math.isnan(v):
             return None
         return v
+    if v is pd.NaT:
+        return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, datetime.datetime):
@@ -66,6 +68,8 @@ def rows_of(pdf: pd.DataFrame, digits: int = 6) -> list[tuple]:
 
 
 def _close(x, y) -> bool:
+    if x is y:
+        return True
     if isinstance(x, tuple) and isinstance(y, tuple):
         return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
     if isinstance(x, (int, float)) and isinstance(y, (int, float)) \
