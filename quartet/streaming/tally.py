@@ -4,7 +4,9 @@ Ballots are read as a file stream.  Structured Streaming keeps the state:
 
 * ``dropDuplicates(["ballot_id"])`` without a watermark remembers every ballot
   id, so a ballot delivered twice - also across restarts - counts once, and no
-  row is ever dropped for being late;
+  row is ever dropped for being late.  That state grows with the number of
+  ballots, so a new query keeps it in the RocksDB state store, which spills to
+  executor disk and is partitioned like the shuffle, instead of executor heap;
 * a streaming ``groupBy(election_id, candidate)`` keeps running Borda points.
 
 Each micro-batch emits the updated (election, candidate) totals.  A valid
@@ -60,6 +62,15 @@ def _write_lateness(out: str):
     return write
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _has_checkpoint(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def run_tally(spark: SparkSession, source: str, schema, out: str,
               files_per_trigger: int | None = None, available_now: bool = True,
               max_batches: int | None = None) -> None:
@@ -69,6 +80,9 @@ def run_tally(spark: SparkSession, source: str, schema, out: str,
     a stop resumes from the last committed batch.  ``max_batches`` stops early
     (for example to rehearse a restart).
     """
+    if not _has_checkpoint(spark, f"{out}/checkpoints"):
+        # The provider is fixed by a query's first run; a resumed query keeps its own.
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
