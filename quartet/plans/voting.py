@@ -291,29 +291,70 @@ def kemeny_order_scores(summary: DataFrame) -> DataFrame:
                                           "ordering", "score")
 
 
-def kemeny_consensus(summary: DataFrame) -> DataFrame:
-    """Best-scoring order per election; ties go to the lexicographically smallest.
+_POWERS = [1 << k for k in range(MAX_CANDIDATES + 1)]
+
+
+def _bit(c: Column) -> Column:
+    """2^c for 0 <= c <= 8, as a lookup (the shift functions take a fixed count)."""
+    return F.element_at(F.array(*[F.lit(p) for p in _POWERS]), c + 1)
+
 
-    The aggregate runs right after the broadcast join, so its partial step
-    reduces each task's rows of an election to one before any shuffle; only the
-    lexicographic rank travels, and the winning order is looked up afterwards.
+def _gain(w: Column, m: Column, c: Column, subset: Column) -> Column:
+    """Voters placing c before each other member of ``subset`` (bitmask, 0-based)."""
+    others = F.filter(F.sequence(F.lit(0), m - 1),
+                      lambda d: (d != c) & (subset.bitwiseAND(_bit(d)) != 0))
+    return F.aggregate(others, F.lit(0).cast("long"),
+                       lambda acc, d: acc + F.element_at(w, c * m + d + 1))
+
+
+def kemeny_consensus(summary: DataFrame) -> DataFrame:
+    """Best order per election by a dynamic program over candidate subsets.
+
+    best(S) is the largest agreement of any order of the subset S with the
+    voters, counting pairs inside S: best(S) = max over c in S of
+    gain(c, S without c) + best(S without c), where c goes first.  Subsets are
+    visited in increasing bitmask order, so every smaller subset is ready.  The
+    order is then read back from the full set, taking the smallest candidate that
+    attains the optimum at each step, which yields the lexicographically smallest
+    optimal order.  Work per election is 2^m x m^2 array steps (about 16,000 for
+    eight candidates) instead of scoring all m! orders, and it runs as built-in
+    higher-order functions on one row per election.
     """
-    # Pack (-score, lex) into one long so the aggregate keeps a fixed-width buffer
-    # and runs as a hash aggregate: lex < 2^16 and scores stay far below 2^47.
-    packed = (-F.col("score")) * LEX_SPAN + F.col("lex")
-    best = (_scored_orders(summary)
-            .groupBy("election_id", "candidates", "total_voters")
-            .agg(F.min(packed).alias("b")))
-    perms = F.broadcast(permutations(summary.sparkSession).select("candidates", "lex",
-                                                                  "ordering"))
-    lex = F.pmod(F.col("b"), F.lit(LEX_SPAN))
-    return (best.select("election_id", "candidates", "total_voters",
-                        (-(F.col("b") - lex) / LEX_SPAN).cast("long").alias("score"),
-                        lex.alias("lex"))
-            .join(perms, ["candidates", "lex"])
-            .select("election_id", "candidates", F.col("ordering").alias("consensus"),
-                    F.element_at("ordering", 1).alias("winner"), "score",
-                    (F.col("score") / F.col("total_voters")).alias("score_share")))
+    w, m = F.col("weights"), F.col("candidates")
+    seq = F.sequence(F.lit(0), m - 1)
+
+    def best(acc: Column, s: Column) -> Column:
+        members = F.filter(seq, lambda c: s.bitwiseAND(_bit(c)) != 0)
+        return F.array_max(F.transform(
+            members, lambda c: _gain(w, m, c, s.bitwiseXOR(_bit(c)))
+            + F.element_at(acc, s.bitwiseXOR(_bit(c)) + 1)))
+
+    full = _bit(m) - 1
+    table = F.aggregate(F.sequence(F.lit(1), full), F.array(F.lit(0).cast("long")),
+                        lambda acc, s: F.concat(acc, F.array(best(acc, s))))
+    scored = summary.select("election_id", "candidates", "total_voters", "weights",
+                            table.alias("best"))
+    f = F.col("best")
+
+    def first_choice(st: Column) -> Column:
+        s = st["s"]
+        ok = F.filter(seq, lambda c: (s.bitwiseAND(_bit(c)) != 0)
+                      & (F.element_at(f, s + 1)
+                         == _gain(w, m, c, s.bitwiseXOR(_bit(c)))
+                         + F.element_at(f, s.bitwiseXOR(_bit(c)) + 1)))
+        return F.element_at(ok, 1)
+
+    start = F.struct(full.alias("s"), F.array().cast("array<int>").alias("order"))
+    walk = F.aggregate(
+        F.sequence(F.lit(1), m), start,
+        lambda st, _: F.struct(
+            st["s"].bitwiseXOR(_bit(first_choice(st))).alias("s"),
+            F.concat(st["order"], F.array((first_choice(st) + 1).cast("int"))).alias("order")))
+    score = F.element_at(f, full + 1)
+    return scored.select(
+        "election_id", "candidates", walk["order"].alias("consensus"),
+        F.element_at(walk["order"], 1).alias("winner"), score.alias("score"),
+        (score / F.col("total_voters")).alias("score_share"))
 
 
 def mean_rank_features(summary: DataFrame) -> DataFrame:
