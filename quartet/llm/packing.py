@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from quartet.llm.word_tokens import ID_TYPE, WordTokenizer
+from quartet.llm.word_tokens import ID_TYPE, shared_tokenizer
 from quartet.session import ship_package
 
 #: Rests shorter than this are not given a class of their own.
@@ -107,7 +107,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
     ship_package(docs.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = shared_tokenizer(tokenizer_path)
         end = np.array([end_id], dtype=ID_TYPE).tobytes()
         packer = HarmonicPacker(capacity, TaskContext.get().partitionId() << 33)
         for batch in batches:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 
 import numpy as np
@@ -35,7 +36,7 @@ class WordTokenizer:
         self._pre_tokens: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.encode().split() for text in texts]
+        split = [text.encode().lower().split() for text in texts]
         if len(self._words) > self._max_words:
             self._words.clear()
             self._pre_tokens.clear()
@@ -43,15 +44,21 @@ class WordTokenizer:
         get = self._words.__getitem__
         return [b"".join(map(get, words)) for words in split]
 
+    def _split(self, word: bytes) -> list[str]:
+        """The pre-tokens of a word that has A-Z in lower case already."""
+        if word.isalpha():  # true of a-z only
+            return [word.decode()]
+        text = word.decode()
+        return self._find(text if word.isascii() else self._tokenizer.normalizer.normalize_str(text))
+
     def _learn(self, words: list[bytes]) -> None:
-        normal = self._tokenizer.normalizer.normalize_str
-        parts = [self._find(normal(word.decode())) for word in words]
+        parts = [self._split(word) for word in words]
         known = self._pre_tokens
         new = list(set().union(*parts).difference(known))
         for start in range(0, len(new), 1000):
             some = new[start:start + 1000]
-            ids = np.array(self._tokenizer.encode(" ".join(some), add_special_tokens=False).ids,
-                           dtype=ID_TYPE)
+            ids = np.array(self._tokenizer.encode_batch_fast(
+                [" ".join(some)], add_special_tokens=False)[0].ids, dtype=ID_TYPE)
             cuts = np.flatnonzero(self._ends[ids]) + 1
             if len(cuts) != len(some):
                 raise ValueError("the tokenizer does not end every pre-token with a word end")
@@ -62,3 +69,9 @@ class WordTokenizer:
                 begin = end
         self._words.update(
             (word, b"".join(map(known.__getitem__, part))) for word, part in zip(words, parts))
+
+
+@functools.cache
+def shared_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per Python worker, whose later tasks find earlier words known."""
+    return WordTokenizer(path)
