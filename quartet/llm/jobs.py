@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quartet.llm.context_tree import score_documents
 from quartet.llm.cube_sampling import mix_sources
+from quartet.llm.decision_list import apply_quality_rules
 from quartet.llm.exact_dedup import mark_exact_duplicates
 from quartet.llm.packing import pack_documents
+from quartet.llm.token_counts import count_tokens
 from quartet.sources.tables import read_table
 
 
@@ -18,6 +21,18 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def text_scores(spark: SparkSession, base: str) -> DataFrame:
+    """How probable a model of six sevenths of the documents finds each document."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_documents(read_table(spark, base, "documents"), held_out)
+
+
+def token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    return count_tokens(read_table(spark, base, "documents"),
+                        tokenizer_file("piece_bpe_32k.model"))
+
+
 def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Every document with the copy that stays for its text."""
     return mark_exact_duplicates(read_table(spark, base, "documents"))
@@ -35,3 +50,11 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """How many words of each document the weighted mix of sources takes."""
     return mix_sources(read_table(spark, base, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def quality_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Text measurements of every document and whether the quality rules keep it."""
+    checked = apply_quality_rules(read_table(spark, base, "documents"),
+                                  read_table(spark, base, "labels"))
+    return checked.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                          "n_repeat_words", "base_failed", "kept")

@@ -1,0 +1,116 @@
+"""Documents cut into blocks that list each of their words once.
+
+Work that depends on a word alone is done once per distinct word and brought back to
+the documents through their block.  What is shuffled are the distinct words of each
+block, never the words of the texts one by one, and no table of words has to fit into
+the memory of one machine.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quartet.llm.common import whole_text, written
+from quartet.session import ship_package
+
+#: A block is closed at this many bytes of text; one document is never divided.
+BLOCK_BYTES = 32 << 20
+SCHEMA = ("kind string, block long, doc_id long, counted boolean, places binary, "
+          "key long, word binary, n long")
+Features = Callable[[list[bytes], list[bool]], tuple[np.ndarray, np.ndarray]]
+
+
+class _Block:
+    """The documents and the words of one block, in order of first appearance."""
+
+    def __init__(self) -> None:
+        self.places: dict[bytes, int] = {}
+        self.counts: Counter[bytes] = Counter()
+        self.docs: list[tuple] = []
+        self.texts: list[bytes] = []
+        self.bytes = 0
+
+    def add(self, doc_id: int | None, counted: bool, text: bytes, end: list[bytes]) -> None:
+        words = text.split() + end
+        if counted:
+            self.counts.update(words)
+        places = self.places
+        for word in set(words).difference(places):
+            places[word] = len(places)
+        found = np.fromiter(map(places.__getitem__, words), dtype="<u4", count=len(words))
+        self.docs.append((doc_id, counted, found.tobytes()))
+        self.texts.append(b" ".join(words))
+        self.bytes += len(text)
+
+    def batches(self, block: int, features: Features | None) -> Iterator[pa.RecordBatch]:
+        doc_ids, counted, places = zip(*self.docs)
+        yield _batch("doc", block, doc_id=doc_ids, counted=counted, places=places)
+        words = list(self.places)
+        n = np.fromiter(map(self.counts.__getitem__, words), dtype=np.int64, count=len(words))
+        for at in range(0, len(words), 100_000):
+            part = slice(at, at + 100_000)
+            yield _batch("word", block, key=range(at, at + len(words[part])),
+                         word=words[part], n=n[part])
+        if features:
+            keys, sums = features(self.texts, counted)
+            yield _batch("feature", block, key=keys, n=sums)
+
+
+def _batch(kind: str, block: int, **columns) -> pa.RecordBatch:
+    types = {"doc_id": pa.int64(), "counted": pa.bool_(), "places": pa.binary(),
+             "key": pa.int64(), "word": pa.binary(), "n": pa.int64()}
+    rows = len(next(iter(columns.values())))
+    arrays = [pa.array(columns[name], type_) if name in columns else pa.nulls(rows, type_)
+              for name, type_ in types.items()]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([kind] * rows), pa.array(np.full(rows, block)), *arrays],
+        ["kind", "block", *types])
+
+
+def cut_into_blocks(docs: DataFrame, counted: Column, end: bytes | None = None,
+                    features: Features | None = None) -> DataFrame:
+    """Split lower-cased (A-Z) texts into words and write them as blocks.
+
+    Rows of kind ``doc`` hold a document's words as places in its block's word list
+    (little-endian unsigned 32-bit).  Rows of kind ``word`` hold that list: ``key`` is
+    the place and ``n`` the occurrences in documents where ``counted`` is true.
+    ``end`` is added to every document as its last word.  ``features`` may derive
+    integer keys with counts from a block's texts (words joined by spaces) and their
+    ``counted``; they become rows of kind ``feature``.
+    """
+    ship_package(docs.sparkSession)
+    ends = [] if end is None else [end]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, number, block = TaskContext.get().partitionId() << 24, 0, _Block()
+        for batch in batches:
+            for doc_id, use, text in zip(*(column.to_pylist() for column in batch.columns)):
+                block.add(doc_id, use, text.encode().lower(), ends)
+                if block.bytes >= BLOCK_BYTES:
+                    yield from block.batches(first + number, features)
+                    number, block = number + 1, _Block()
+        if block.docs:
+            yield from block.batches(first + number, features)
+
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(counted, F.lit(True)),
+                       whole_text(F.col("text")))
+    return written(rows.mapInArrow(cut, SCHEMA), "word_blocks")
+
+
+def bring_back(blocks: DataFrame, values: DataFrame,
+               score: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Meet each block's documents with the ``values`` found for the block.
+
+    ``values`` needs ``block``.  ``score`` gets a block's documents and its values.
+    """
+    docs = blocks.where("kind = 'doc'").select(
+        F.col("block").alias("of_block"), "doc_id", "counted", "places")
+    return (docs.groupBy("of_block").cogroup(values.groupBy("block"))
+            .applyInArrow(score, schema))
