@@ -88,7 +88,7 @@ def _all_of(rule: list[Condition]) -> Column:
     return test
 
 
-def _interval(value: Column, edges: list[float]) -> Column:
+def interval(value: Column, edges: list[float]) -> Column:
     """How many of the edges are at or below the value."""
     known = F.array(*map(F.lit, edges)).cast("array<double>")
     return F.size(F.filter(known, lambda edge: edge <= value))
@@ -97,7 +97,7 @@ def _interval(value: Column, edges: list[float]) -> Column:
 def _histogram(rows: DataFrame, cuts: dict[str, list[float]]) -> dict:
     """Good and bad rows per feature and interval between cuts, in one pass."""
     bins = [F.struct(F.lit(name).alias("feature"),
-                     _interval(F.expr(FEATURES[name]), edges).alias("bin"))
+                     interval(F.expr(FEATURES[name]), edges).alias("bin"))
             for name, edges in cuts.items()]
     counts = (rows.select("bad", F.explode(F.array(*bins)).alias("at"))
               .groupBy("at.feature", "at.bin").agg(

@@ -11,7 +11,9 @@ from quartet.llm.context_tree import score_documents
 from quartet.llm.cube_sampling import mix_sources
 from quartet.llm.decision_list import apply_quality_rules
 from quartet.llm.exact_dedup import mark_exact_duplicates
+from quartet.llm.html_text import extract_main_text
 from quartet.llm.packing import pack_documents
+from quartet.llm.pairwise_quality import classify_quality
 from quartet.llm.token_counts import count_tokens
 from quartet.sources.tables import read_table
 
@@ -58,3 +60,15 @@ def quality_rules(spark: SparkSession, base: str) -> DataFrame:
                                   read_table(spark, base, "labels"))
     return checked.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                           "n_repeat_words", "base_failed", "kept")
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """A quality score for every document, learned from two thirds of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    return classify_quality(read_table(spark, base, "documents"),
+                            read_table(spark, base, "labels"), held_out)
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, base, "pages"))
