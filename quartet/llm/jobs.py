@@ -12,6 +12,7 @@ from quartet.llm.cube_sampling import mix_sources
 from quartet.llm.decision_list import apply_quality_rules
 from quartet.llm.exact_dedup import mark_exact_duplicates
 from quartet.llm.html_text import extract_main_text
+from quartet.llm.ngram_join import link_similar_texts
 from quartet.llm.packing import pack_documents
 from quartet.llm.pairwise_quality import classify_quality
 from quartet.llm.token_counts import count_tokens
@@ -29,6 +30,11 @@ def text_scores(spark: SparkSession, base: str) -> DataFrame:
     return score_documents(read_table(spark, base, "documents"), held_out)
 
 
+def similar_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return link_similar_texts(read_table(spark, base, "documents"), shingle_words=3, percent=90)
+
+
 def token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Words and unigram tokens of every document."""
     return count_tokens(read_table(spark, base, "documents"),
