@@ -105,13 +105,20 @@ def borda_kemeny_agreement(spark: SparkSession, base: str) -> DataFrame:
     return V.borda_kemeny_agreement(_summary(spark, base))
 
 
+def _winners(spark: SparkSession, base: str) -> DataFrame:
+    """Kemeny and Borda winners, written once because the metrics read them repeatedly."""
+    folder, summary = job_folder(spark, "winners"), _summary(spark, base)
+    consensus = write_table(V.kemeny_consensus(summary), f"{folder}/consensus", spark=spark)
+    return write_table(V.winners(summary, consensus), f"{folder}/winners", spark=spark)
+
+
 def winner_confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
-    w = V.winners(_summary(spark, base))
+    w = _winners(spark, base)
     return confusion_matrix(w, "truth", "predicted").withColumnRenamed("count", "elections")
 
 
 def winner_metrics(spark: SparkSession, base: str) -> DataFrame:
-    w = V.winners(_summary(spark, base))
+    w = _winners(spark, base)
     return label_metrics(w, "truth", "predicted").withColumnRenamed("rows", "elections")
 
 

@@ -396,9 +396,13 @@ def borda_kemeny_agreement(summary: DataFrame) -> DataFrame:
                     .alias("winner_match")))
 
 
-def winners(summary: DataFrame) -> DataFrame:
-    """(election_id, truth = Kemeny winner, predicted = Borda winner)."""
-    k = kemeny_consensus(summary).select("election_id", F.col("winner").alias("truth"))
+def winners(summary: DataFrame, consensus: DataFrame) -> DataFrame:
+    """(election_id, truth = Kemeny winner, predicted = Borda winner).
+
+    ``consensus`` should be a written table: joins and filters on it would otherwise
+    repeat the search for the best order.
+    """
+    k = consensus.select("election_id", F.col("winner").alias("truth"))
     b = borda_points(summary).select("election_id",
                                      F.element_at("borda_order", 1).alias("predicted"))
     return k.join(b, "election_id")
