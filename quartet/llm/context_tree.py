@@ -5,22 +5,33 @@ as its end.  Each byte is eight binary decisions.  A decision's contexts are the
 0, 1, ... ``DEPTH`` bytes, at most back to the start of the text.  Every context
 estimates the decision by Krichevsky-Trofimov counts, and the weighting mixes the
 estimates of all depths by how well each has served in training.
+
+Documents are cut into blocks.  A block lists each of its words and grams (a byte with
+its context) once, packed into one row per bucket of keys.  A bucket adds up the counts
+of all blocks, and then answers each block's list in the list's own order, so no table
+of words or contexts has to fit into one machine, and texts move only once.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from quartet.llm.common import written
-from quartet.llm.word_blocks import bring_back, cut_into_blocks
+from quartet.llm.common import whole_text, written
+from quartet.session import ship_package
 
 DEPTH = 5
 END = b"\n"
+#: A block is closed at this many bytes of text; one document is never divided.
+BLOCK_BYTES = 32 << 20
 #: Texts are coded in parts of about this many bytes, to keep the arrays small.
 PART_BYTES = 4 << 20
 HALF = np.log(0.5)
@@ -62,17 +73,57 @@ def grams(texts: list[bytes]) -> np.ndarray:
 
 def gram_counts(texts: list[bytes], counted: list[bool]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct grams of the texts and how often the counted texts hold each."""
-    found = []
+    tally = Tally()
     for part in parts(texts):
         for use in (True, False):
             some = [text for text, is_counted in zip(texts[part], counted[part])
                     if is_counted == use]
             if some:
                 keys, n = np.unique(grams(some), return_counts=True)
-                found.append((keys, n * use))
-    keys, at = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-    sums = np.bincount(at, weights=np.concatenate([n for _, n in found]), minlength=len(keys))
-    return keys.view(np.int64), sums.astype(np.int64)
+                tally.add(keys, n * use)
+    return tally.sums()
+
+
+def word_counts(texts: list[bytes], counted: list[bool]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the texts' distinct words and how often the counted texts hold each."""
+    n: Counter[bytes] = Counter()
+    for text, use in zip(texts, counted):
+        if use:
+            n.update(_tokens(text))
+        else:
+            n.update(dict.fromkeys(_tokens(text), 0))
+    return _hashes(n), np.fromiter(n.values(), dtype=np.int64, count=len(n))
+
+
+def _tokens(text: bytes) -> list[bytes]:
+    """The words of a coded text and its end."""
+    return [*text.split(), END]
+
+
+def _hashes(words: Counter[bytes] | dict[bytes, int]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
+
+
+class Tally:
+    """Adds up counts by key, holding little more than the distinct keys."""
+
+    def __init__(self) -> None:
+        self._parts: list[tuple[np.ndarray, np.ndarray]] = []
+        self._waiting = self._distinct = 0
+
+    def add(self, keys: np.ndarray, n: np.ndarray) -> None:
+        self._parts.append((keys, n))
+        self._waiting += len(keys)
+        if self._waiting > 1_000_000 + self._distinct:
+            self.sums()
+
+    def sums(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys in order, and their counts."""
+        keys, at = np.unique(np.concatenate([k for k, _ in self._parts]), return_inverse=True)
+        n = np.bincount(at, weights=np.concatenate([n for _, n in self._parts]),
+                        minlength=len(keys)).astype(np.int64)
+        self._parts, self._waiting, self._distinct = [(keys, n)], 0, len(keys)
+        return keys, n
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -141,37 +192,97 @@ def _levels(gram: np.ndarray, n: np.ndarray) -> tuple[list[Level], list[np.ndarr
     return levels, places, bit
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray] | None:
-    table = [(b.column("key").to_numpy(), b.column("n").to_numpy()) for b in batches if b.num_rows]
-    if not table:
-        return None
-    keys, n = map(np.concatenate, zip(*table))
-    return keys.view(np.uint64), n
+LISTS = "kind string, bucket int, block long, keys binary, n binary"
+TEXTS = "doc_ids array<long>, counted array<boolean>, texts binary"
+
+
+def _batch(schema: str, rows: list[tuple]) -> pa.RecordBatch:
+    """Rows in the order of a schema of the column types used here."""
+    types = {"string": pa.string(), "int": pa.int32(), "long": pa.int64(), "binary": pa.binary(),
+             "double": pa.float64(), "boolean": pa.bool_(), "array<long>": pa.list_(pa.int64()),
+             "array<boolean>": pa.list_(pa.bool_())}
+    names, kinds = zip(*(field.split() for field in schema.split(", ")))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(column, types[kind]) for column, kind in zip(zip(*rows), kinds)], list(names))
+
+
+def cut_into_blocks(docs: DataFrame, counted: Column, buckets: int) -> DataFrame:
+    """Write the coded texts in blocks, with the words and grams that each block holds.
+
+    A row of kind ``text`` holds the documents of one block.  Rows of kind ``word`` and
+    ``gram`` hold the keys of one block and bucket with their occurrences in documents
+    where ``counted`` is true.  Grams that share their last two context bytes share
+    their bucket.
+    """
+    def lists(kind, block, keys, n, dealt_by):
+        bucket = ((dealt_by * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(buckets)
+        order = np.lexsort((keys, bucket))
+        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+        for k in np.flatnonzero(np.diff(cuts)):
+            some = order[cuts[k]:cuts[k + 1]]
+            yield (kind, int(k), block, keys[some].tobytes(), n[some].tobytes(), None, None, None)
+
+    def rows(block: int, found: list[tuple]) -> pa.RecordBatch:
+        doc_ids, use, texts = map(list, zip(*found))
+        packed = zstandard.compress(b"".join(texts), 1)
+        words, words_n = word_counts(texts, use)
+        keys, n = gram_counts(texts, use)
+        return _batch(f"{LISTS}, {TEXTS}", [
+            ("text", None, block, None, None, doc_ids, use, packed),
+            *lists("word", block, words, words_n, words),
+            *lists("gram", block, keys, n, keys >> np.uint64(48))])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size, found = TaskContext.get().partitionId() << 24, 0, []
+        for batch in batches:
+            for doc_id, use, text in zip(*(column.to_pylist() for column in batch.columns)):
+                found.append((doc_id, use, b" ".join([*text.encode().lower().split(), END])))
+                size += len(text)
+                if size >= BLOCK_BYTES:
+                    yield rows(block, found)
+                    block, size, found = block + 1, 0, []
+        if found:
+            yield rows(block, found)
+
+    read = docs.select(F.col("doc_id").cast("long"), F.coalesce(counted, F.lit(True)),
+                       whole_text(F.col("text")))
+    return written(read.mapInArrow(cut, f"{LISTS}, {TEXTS}"), "text_blocks")
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of each bucket over all blocks, with their total and the keys seen."""
+    tallies: dict[tuple, Tally] = {}
+    for batch in batches:
+        for kind, bucket, _, keys, n in zip(*(column.to_pylist() for column in batch.columns)):
+            tallies.setdefault((kind, bucket), Tally()).add(
+                np.frombuffer(keys, np.uint64), np.frombuffer(n, np.int64))
+    for (kind, bucket), tally in tallies.items():
+        keys, n = tally.sums()
+        yield _batch(f"{LISTS}, total long, seen long", [
+            (kind, bucket, None, keys.tobytes(), n.tobytes(), int(n.sum()), int((n > 0).sum()))])
 
 
 def _tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What contexts of two bytes and more add to each node of depth 1."""
-    if (got := _gathered(batches)) is None:
-        return
-    deep = _levels(*got)[0][-1]
-    nodes, at = np.unique(deep.nodes & _mask(1), return_inverse=True)
-    sums = [np.bincount(at, weights=w, minlength=len(nodes))
-            for w in (deep.zeros, deep.ones, deep.weighted)]
-    yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), *map(pa.array, sums)],
-                                     ["node", "zeros", "ones", "deeper"])
-
-
-def code_lengths(counts: DataFrame) -> DataFrame:
-    """The log10 probability of each gram's byte after its context.
-
-    ``counts`` holds all grams that are asked for (``key``), with their occurrences in
-    training (``n``, may be 0).  Grams are dealt out by their last two context bytes,
-    so each task weights whole subtrees; only the two shortest depths, at most 65,535
-    nodes, pass through Spark's driver.
+    for batch in batches:
+        for keys, n in zip(*(column.to_pylist() for column in batch.columns)):
+            deep = _levels(np.frombuffer(keys, np.uint64), np.frombuffer(n, np.int64))[0][-1]
+            nodes, at = np.unique(deep.nodes & _mask(1), return_inverse=True)
+            sums = [np.bincount(at, weights=w, minlength=len(nodes))
+                    for w in (deep.zeros, deep.ones, deep.weighted)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(nodes.view(np.int64)), *map(pa.array, sums)],
+                ["node", "zeros", "ones", "deeper"])
+
+
+def shortest_contexts(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of depth 1 and their mixing state after the depths 0 and 1.
+
+    These depths join all buckets; at most 65,535 nodes pass through Spark's driver.
     """
-    dealt = counts.repartition(F.shiftrightunsigned("key", 48))
-    rows = dealt.mapInArrow(_tops, "node long, zeros double, ones double, deeper double").groupBy(
-        "node").agg(F.sum("zeros"), F.sum("ones"), F.sum("deeper")).collect()
+    rows = counts.select("keys", "n").mapInArrow(
+        _tops, "node long, zeros double, ones double, deeper double").groupBy("node").agg(
+        F.sum("zeros"), F.sum("ones"), F.sum("deeper")).collect()
     nodes = np.array([r[0] for r in rows], dtype=np.int64).view(np.uint64)
     zeros, ones, deeper = np.array([r[1:] for r in rows], dtype=float).reshape(-1, 3).T
     order = np.argsort(nodes)
@@ -179,24 +290,46 @@ def code_lengths(counts: DataFrame) -> DataFrame:
     root, at = one.above(0)
     start = np.array([np.zeros(len(root.nodes)), np.ones(len(root.nodes)),
                       np.full(len(root.nodes), 0.5)])
-    top = dealt.sparkSession.sparkContext.broadcast((one.nodes, one.mix(root.mix(start)[:, at])))
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (got := _gathered(batches)) is None:
-            return
-        levels, places, bit = _levels(*got)
-        known, states = top.value
-        state = states[:, np.searchsorted(known, levels[-1].nodes & _mask(1))]
-        for level, place in zip(levels[::-1], [*places[:0:-1], None]):
-            state = level.mix(state)
-            if place is not None:
-                state = state[:, place]
-        one_next = (state[0] + state[1] * state[2])[places[0]].reshape(-1, 8)
-        logs = np.log10(np.where(bit, one_next, 1 - one_next)).sum(axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(got[0].view(np.int64)), pa.array(logs)],
-                                         ["key", "value"])
-
-    return dealt.mapInArrow(predict, "key long, value double")
+    return one.nodes, one.mix(root.mix(start)[:, at])
+
+
+def gram_logs(keys: np.ndarray, n: np.ndarray, top: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The log10 probability of each gram's byte after its context."""
+    levels, places, bit = _levels(keys, n)
+    known, states = top
+    state = states[:, np.searchsorted(known, levels[-1].nodes & _mask(1))]
+    for level, place in zip(levels[::-1], [*places[:0:-1], None]):
+        state = level.mix(state)
+        if place is not None:
+            state = state[:, place]
+    one_next = (state[0] + state[1] * state[2])[places[0]].reshape(-1, 8)
+    return np.log10(np.where(bit, one_next, 1 - one_next)).sum(axis=1)
+
+
+def _answer(blocks: DataFrame, sums: DataFrame, buckets: int) -> DataFrame:
+    """The values of each block's keys: log10(count + 1) of words, log10 odds of grams."""
+    top = blocks.sparkSession.sparkContext.broadcast(shortest_contexts(sums.where("kind = 'gram'")))
+    lists = sums.select("kind", "bucket", F.lit(-1).cast("long").alias("block"), "keys", "n").unionByName(
+        blocks.where("kind != 'text'").select("kind", "bucket", "block", "keys",
+                                              F.lit(None).cast("binary").alias("n")))
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = values = None
+        for batch in batches:
+            for kind, _, block, keys, n in zip(*(column.to_pylist() for column in batch.columns)):
+                asked = np.frombuffer(keys, np.uint64)
+                if block == -1:
+                    known, counts = asked, np.frombuffer(n, np.int64)
+                    values = (gram_logs(known, counts, top.value) if kind == "gram"
+                              else np.log10(counts + 1.0))
+                else:
+                    found = values[np.searchsorted(known, asked)]
+                    yield _batch("kind string, of_block long, keys binary, value binary",
+                                 [(kind, block, keys, found.tobytes())])
+
+    return (lists.repartitionById(buckets, F.col("bucket"))
+            .sortWithinPartitions("kind", "bucket", "block")
+            .mapInArrow(answer, "kind string, of_block long, keys binary, value binary"))
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -209,49 +342,52 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     single tokens with one added to every count), ``score`` (log10 probability by the
     context tree) and ``bits_per_byte``.  Without training documents every decision is
     even.  An empty table gives no rows.
+
+    Words are told apart by 64-bit hashes.  Keys are dealt into as many buckets as the
+    session has shuffle partitions.
     """
-    blocks = cut_into_blocks(docs, ~held_out, END, gram_counts)
-    words = blocks.where("kind = 'word'")
-    seen = written(words.groupBy("word").agg(F.sum("n").alias("c")), "word_counts")
-    total, distinct = seen.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
-    asked = blocks.where("kind = 'feature'")
-    model = code_lengths(written(asked.groupBy("key").agg(F.sum("n").alias("n")), "gram_counts"))
-    values = words.join(seen, "word").select(
-        "block", "key", "word", F.col("c").cast("double").alias("value")).unionByName(
-        asked.select("block", "key").join(model, "key").select(
-            "block", "key", F.lit(None).cast("binary").alias("word"), "value"))
-
-    def score(texts: pa.Table, found: pa.Table) -> pa.Table:
-        is_gram = found["word"].is_null().to_numpy()
-        keys, value = found["key"].to_numpy(), found["value"].to_numpy()
-        order = np.argsort(keys[is_gram].view(np.uint64))
-        gram_keys, gram_logs = keys[is_gram].view(np.uint64)[order], value[is_gram][order]
-        places = keys[~is_gram]
-        order = np.argsort(places)
-        word_list = found["word"].filter(pa.array(~is_gram)).take(pa.array(order)).to_pylist()
-        count = value[~is_gram][order]
-        base = np.log10((count + 1) / (total + distinct + 1))
-        rows, whole = [], []
-        for packed in texts["places"].to_pylist():
-            at = np.frombuffer(packed, dtype="<u4")
-            whole.append(b" ".join(map(word_list.__getitem__, at.tolist())))
-            rows.append([len(at), int((count[at] > 0).sum()), base[at].sum()])
-        for part in parts(whole):
-            logs = gram_logs[np.searchsorted(gram_keys, grams(whole[part]))]
-            size = np.array([len(text) for text in whole[part]])
-            tree = np.add.reduceat(logs, np.cumsum(size) - size)
-            for row, log, length in zip(rows[part], tree, size):
-                row += [log, -log / np.log10(2) / length]
-        n_tokens, n_known, base_score, tree_score, bits = zip(*rows)
-        n = len(rows)
+    spark = docs.sparkSession
+    ship_package(spark)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = cut_into_blocks(docs, ~held_out, buckets)
+    sums = written(blocks.where("kind != 'text'").select("kind", "bucket", "block", "keys", "n")
+                   .repartitionById(buckets, F.col("bucket"))
+                   .mapInArrow(_add_up, f"{LISTS}, total long, seen long"), "key_counts")
+    total, distinct = sums.where("kind = 'word'").agg(
+        F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("seen"), F.lit(0))).first()
+    every = np.log10(total + distinct + 1)
+
+    def score(block: pa.Table, found: pa.Table) -> pa.Table:
+        values = {}
+        for kind in ("word", "gram"):
+            some = found.filter(pa.array([k == kind for k in found["kind"].to_pylist()]))
+            keys = np.frombuffer(b"".join(some["keys"].to_pylist()), np.uint64)
+            order = np.argsort(keys)
+            values[kind] = keys[order], np.frombuffer(b"".join(some["value"].to_pylist()))[order]
+        texts = zstandard.decompress(block["texts"][0].as_py()).splitlines(keepends=True)
+        words = dict.fromkeys(word for text in texts for word in _tokens(text))
+        keys, logs = values["word"]
+        words = dict(zip(words, logs[np.searchsorted(keys, _hashes(words))].tolist()))
+        keys, logs = values["gram"]
+        rows = []
+        for part in parts(texts):
+            size = np.array([len(text) for text in texts[part]])
+            coded = logs[np.searchsorted(keys, grams(texts[part]))]
+            for text, log in zip(texts[part], np.add.reduceat(coded, np.cumsum(size) - size)):
+                log_counts = np.array([words[word] for word in _tokens(text)])
+                n = len(log_counts)
+                rows.append((n, int((log_counts > 0).sum()), total, log_counts.sum() - n * every,
+                             log, -log / np.log10(2) / len(text)))
+        n_tokens, n_known, train, base, tree, bits = zip(*rows)
         return pa.table({
-            "doc_id": texts["doc_id"], "held_out": pa.array(~texts["counted"].to_numpy()),
+            "doc_id": pa.array(block["doc_ids"][0].as_py(), pa.int64()),
+            "held_out": pa.array([not use for use in block["counted"][0].as_py()], pa.bool_()),
             "n_tokens": pa.array(n_tokens, pa.int64()), "n_known": pa.array(n_known, pa.int64()),
-            "train_tokens": pa.array([total] * n, pa.int64()),
-            "base_score": pa.array(base_score, pa.float64()),
-            "score": pa.array(tree_score, pa.float64()),
-            "bits_per_byte": pa.array(bits, pa.float64())})
-
-    return bring_back(blocks, values, score, (
-        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-        "base_score double, score double, bits_per_byte double"))
+            "train_tokens": pa.array(train, pa.int64()), "base_score": pa.array(base, pa.float64()),
+            "score": pa.array(tree, pa.float64()), "bits_per_byte": pa.array(bits, pa.float64())})
+
+    texts = blocks.where("kind = 'text'").select("block", "doc_ids", "counted", "texts")
+    return (texts.groupBy("block").cogroup(_answer(blocks, sums, buckets).groupBy("of_block"))
+            .applyInArrow(score, (
+                "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                "base_score double, score double, bits_per_byte double")))

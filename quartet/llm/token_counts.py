@@ -5,16 +5,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartet.llm.common import written
-from quartet.llm.word_blocks import bring_back, cut_into_blocks
+from quartet.llm.common import whole_text
+from quartet.session import ship_package
 
 #: What sentencepiece puts before a word in place of the space.
 WORD_START = "▁"
+#: Words whose counts a task remembers, at most, before it starts anew.
+KNOWN_WORDS = 1_000_000
 #: Added per byte of a character that no piece covers.
 BYTE_SCORE = -20.0
 
@@ -72,32 +73,26 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     bytes.  Null and empty texts have no tokens.  Returns ``doc_id``, ``n_words`` and
     ``n_tokens``, one row per input row; an empty table gives no rows.
 
-    Distinct words are dealt out in ranges of the alphabet, so that a task's trie
-    shares as much as possible.  ``model_path`` is read on Spark's driver only.
+    Every task segments the distinct words of its own texts; nothing is shuffled.
+    ``model_path`` is read on Spark's driver only.
     """
-    scores = docs.sparkSession.sparkContext.broadcast(piece_scores(model_path))
-    blocks = cut_into_blocks(docs, F.lit(True))
-    words = blocks.where("kind = 'word'")
+    spark = docs.sparkSession
+    ship_package(spark)
+    scores = spark.sparkContext.broadcast(piece_scores(model_path))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[bytes, int] = {}
         for batch in batches:
-            raw = batch.column(0)
-            found = count_sorted([WORD_START + word.decode() for word in raw.to_pylist()],
-                                 scores.value)
-            yield pa.RecordBatch.from_arrays([raw, pa.array(found, pa.int64())],
-                                             ["word", "tokens"])
-
-    distinct = words.select("word").distinct().repartitionByRange("word").sortWithinPartitions("word")
-    counted = written(distinct.mapInArrow(count, "word binary, tokens long"), "word_tokens")
-    values = words.join(counted, "word").select("block", "key", "tokens")
-
-    def add_up(texts: pa.Table, found: pa.Table) -> pa.Table:
-        tokens = np.zeros(found.num_rows, dtype=np.int64)
-        tokens[found["key"].to_numpy()] = found["tokens"].to_numpy()
-        places = [np.frombuffer(p, dtype="<u4") for p in texts["places"].to_pylist()]
-        return pa.table({"doc_id": texts["doc_id"],
-                         "n_words": pa.array([len(at) for at in places], pa.int64()),
-                         "n_tokens": pa.array([int(tokens[at].sum()) for at in places],
-                                              pa.int64())})
-
-    return bring_back(blocks, values, add_up, "doc_id long, n_words long, n_tokens long")
+            texts = [text.encode().lower().split() for text in batch.column(1).to_pylist()]
+            if len(known) > KNOWN_WORDS:
+                known.clear()
+            new = sorted({word for text in texts for word in text}.difference(known))
+            known.update(zip(new, count_sorted([WORD_START + word.decode() for word in new],
+                                               scores.value)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(map(len, texts), pa.int64()),
+                 pa.array([sum(map(known.__getitem__, text)) for text in texts], pa.int64())],
+                ["doc_id", "n_words", "n_tokens"])
+
+    return docs.select(F.col("doc_id").cast("long"), whole_text(F.col("text"))).mapInArrow(
+        count, "doc_id long, n_words long, n_tokens long")
