@@ -10,6 +10,8 @@ from quartet.session import job_folder
 SPACE = r"[\x20\x09-\x0D]+"
 SPACE_CHARS = " \t\n\x0b\x0c\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Largest filter of ids: 2**29 bits are 64 MB in every executor.
+MAX_ID_BITS = 1 << 29
 
 
 def whole_text(text: Column) -> Column:
@@ -39,3 +41,34 @@ def written(df: DataFrame, step: str) -> DataFrame:
     path = f"{job_folder(spark, step)}/{step}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def split_by_ids(docs: DataFrame, ids: DataFrame,
+                 max_bits: int = MAX_ID_BITS) -> tuple[DataFrame, DataFrame]:
+    """Documents that may have one of ``ids``, and those that certainly have none.
+
+    A bitmap of hashed ids decides where each document is read, so that a join with
+    ``ids`` need only shuffle the first part.  The bitmap has about 16 bits per id up
+    to ``max_bits``; beyond that more documents fall into the first part.  Null ids
+    are in the second part.
+    """
+    bits = 1 << 16
+    while bits < min(16 * ids.count(), max_bits):
+        bits *= 2
+
+    def cell(doc_id: Column) -> Column:
+        return F.pmod(F.xxhash64(doc_id.cast("long")), F.lit(bits)) + 1
+
+    maps = (ids.select(cell(F.col("doc_id")).alias("cell"))
+            .groupBy(F.bitmap_bucket_number("cell").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("map")))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    own = cell(F.col("doc.doc_id"))
+    probed = rows.withColumn("bucket", F.bitmap_bucket_number(own)).join(
+        F.broadcast(maps), "bucket", "left")
+    position = F.bitmap_bit_position(own)
+    byte = F.conv(F.hex(F.substring(F.col("map"), (position / 8).cast("int") + 1, F.lit(1))),
+                  16, 10).cast("int")
+    marked = F.col("doc.doc_id").isNotNull() & F.coalesce(
+        F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))
+    return probed.where(marked).select("doc.*"), probed.where(~marked).select("doc.*")

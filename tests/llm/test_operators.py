@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quartet.llm.chat_format import conversation_digests, format_conversations
+from quartet.llm.common import split_by_ids
 from quartet.llm.context_tree import score_documents
 from quartet.llm.cube_sampling import mix_sources, source_targets
 from quartet.llm.decision_list import apply_quality_rules
@@ -138,6 +139,15 @@ def test_main_text_leaves_furniture_out():
     assert main_text("") == main_text("<script>x</script>") == ""
 
 
+def test_split_by_ids_loses_no_document(spark):
+    docs = spark.createDataFrame([(i, str(i)) for i in [None, -5, *range(3000)]],
+                                 "doc_id long, id_map string")
+    ids = docs.where("doc_id % 7 = 0 OR doc_id = -5").select("doc_id")
+    maybe, others = ([tuple(r) for r in part.collect()] for part in split_by_ids(docs, ids.distinct()))
+    assert {r.doc_id for r in ids.collect()} <= {i for i, _ in maybe} and len(maybe) < 700
+    assert (None, "None") in others and len(maybe) + len(others) == 3002
+
+
 @pytest.mark.parametrize("operator", [
     mark_exact_duplicates, link_similar_texts, mix_sources,
     lambda d: score_documents(d, F.lit(False))])
