@@ -47,10 +47,42 @@ def split_by_ids(docs: DataFrame, ids: DataFrame,
                  max_bits: int = MAX_ID_BITS) -> tuple[DataFrame, DataFrame]:
     """Documents that may have one of ``ids``, and those that certainly have none.
 
-    A bitmap of hashed ids decides where each document is read, so that a join with
-    ``ids`` need only shuffle the first part.  The bitmap has about 16 bits per id up
-    to ``max_bits``; beyond that more documents fall into the first part.  Null ids
-    are in the second part.
+    A join with ``ids`` need then only shuffle the first part.  Null ids are in the
+    second part.
+    """
+    rows = _mark_ids(docs.select(F.struct(*docs.columns).alias("doc")), ids, "marked", max_bits)
+    marked = F.col("marked") & F.col("doc.doc_id").isNotNull()
+    return rows.where(marked).select("doc.*"), rows.where(~marked).select("doc.*")
+
+
+def repeat_documents(docs: DataFrame, copies: DataFrame,
+                     max_bits: int = MAX_ID_BITS) -> DataFrame:
+    """Every document as often as ``copies`` (``doc_id``, ``copies``) says, maybe never.
+
+    ``copies`` holds few different numbers.  A document that only one number's bitmap
+    of ids knows is settled where it is read; the others are joined.  Rows that share
+    an id, null included, are repeated alike, by the largest of its numbers.
+    """
+    copies = written(copies.groupBy("doc_id").agg(F.max("copies").alias("copies")), "copies")
+    numbers = sorted(r["copies"] for r in copies.select("copies").distinct().collect())
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    for n in numbers:
+        rows = _mark_ids(rows, copies.where(F.col("copies") == n), f"may_{n}", max_bits)
+    possible = F.array_compact(F.array(*[F.when(F.col(f"may_{n}"), n) for n in numbers]))
+    rows = rows.select("doc", possible.cast("array<int>").alias("possible"))
+    settled = rows.where(F.size("possible") == 1).select(
+        "doc", F.get("possible", F.lit(0)).alias("copies"))
+    open_ = rows.where(F.size("possible") != 1).join(
+        copies, F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))).select("doc", "copies")
+    return settled.unionByName(open_).where("copies > 0").select(
+        "doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
+
+
+def _mark_ids(rows: DataFrame, ids: DataFrame, mark: str, max_bits: int) -> DataFrame:
+    """Add the column ``mark``: whether ``doc.doc_id`` may be one of ``ids``.
+
+    A broadcast bitmap of hashed ids decides.  It has about 16 bits per id up to
+    ``max_bits``; beyond that more documents are marked without need.
     """
     bits = 1 << 16
     while bits < min(16 * ids.count(), max_bits):
@@ -62,13 +94,10 @@ def split_by_ids(docs: DataFrame, ids: DataFrame,
     maps = (ids.select(cell(F.col("doc_id")).alias("cell"))
             .groupBy(F.bitmap_bucket_number("cell").alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("map")))
-    rows = docs.select(F.struct(*docs.columns).alias("doc"))
     own = cell(F.col("doc.doc_id"))
-    probed = rows.withColumn("bucket", F.bitmap_bucket_number(own)).join(
-        F.broadcast(maps), "bucket", "left")
     position = F.bitmap_bit_position(own)
     byte = F.conv(F.hex(F.substring(F.col("map"), (position / 8).cast("int") + 1, F.lit(1))),
                   16, 10).cast("int")
-    marked = F.col("doc.doc_id").isNotNull() & F.coalesce(
-        F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))
-    return probed.where(marked).select("doc.*"), probed.where(~marked).select("doc.*")
+    found = F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))
+    return rows.withColumn("bucket", F.bitmap_bucket_number(own)).join(
+        F.broadcast(maps), "bucket", "left").select(*rows.columns, found.alias(mark))

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quartet.llm.chat_format import conversation_digests, format_conversations
-from quartet.llm.common import split_by_ids
+from quartet.llm.common import repeat_documents, split_by_ids
 from quartet.llm.context_tree import score_documents
 from quartet.llm.cube_sampling import mix_sources, source_targets
 from quartet.llm.decision_list import apply_quality_rules
@@ -139,6 +139,20 @@ def test_main_text_leaves_furniture_out():
     assert main_text("") == main_text("<script>x</script>") == ""
 
 
+def test_documents_repeat_as_often_as_asked(spark):
+    ids = [*range(3000), 7, None]
+    docs = spark.createDataFrame([(i, f"text {i}", "clash") for i in ids],
+                                 "doc_id long, text string, copies string")
+    copies = spark.createDataFrame([(i, (i or 0) % 4 if i is not None else 2) for i in ids],
+                                   "doc_id long, copies int")
+    repeated = repeat_documents(docs, copies)
+    assert repeated.columns == docs.columns
+    expected = Counter()
+    for i in ids:
+        expected[i] += 2 if i is None else i % 4
+    assert Counter(r["doc_id"] for r in repeated.collect()) == +expected
+
+
 def test_split_by_ids_loses_no_document(spark):
     docs = spark.createDataFrame([(i, str(i)) for i in [None, -5, *range(3000)]],
                                  "doc_id long, id_map string")
