@@ -99,11 +99,12 @@ def nan_to_null(c: str | Column) -> Column:
 
 
 def split_int_list(s: str | Column) -> Column:
-    """'4,2', '4, 2' or '[4, 2]' to [4, 2]; null when null or not a list of integers."""
+    """'4,2', '4, 2' or '[4, 2]' to [4, 2]; null when null or not a list of 32-bit integers."""
     t = F.trim(col_(s))
     body = F.regexp_replace(t, r"^\[(.*)\]$", "$1")
     ok = body.rlike(r"^\s*[+-]?\d+\s*(,\s*[+-]?\d+\s*)*$")
-    return F.when(ok, F.transform(F.split(body, ","), lambda x: F.trim(x).cast("int")))
+    numbers = F.transform(F.split(body, ","), lambda x: F.trim(x).try_cast("int"))
+    return F.when(ok & F.forall(numbers, lambda n: n.isNotNull()), numbers)
 
 
 def split_list(s: str | Column) -> Column:

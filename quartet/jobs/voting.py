@@ -23,9 +23,7 @@ def _ballots(spark, base) -> DataFrame:
 
 
 def _summary(spark, base) -> DataFrame:
-    ballots = _ballots(spark, base)
-    V.check_candidates(ballots.where(V.is_valid_ranking("ranking", "candidates")))
-    return V.election_summary(ballots)
+    return V.election_summary(_ballots(spark, base))
 
 
 # ------------------------------------------------------------------- sheet

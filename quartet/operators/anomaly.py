@@ -23,7 +23,6 @@ import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from quartet.operators.stats import exact_percentiles
 from quartet.session import ship_package
@@ -81,19 +80,22 @@ def fit_isolation_forest(df: DataFrame, cols: list[str], trees: int = 200,
     stride = max(1, trees // rep)
     feats = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"f{i}")
              for i, c in enumerate(cols)]
-    first_tree = F.pmod(F.xxhash64(F.lit(seed), F.monotonically_increasing_id()), F.lit(trees))
-    sampled = (df.select(*feats).sample(fraction=frac, seed=seed)
+    # Chosen by the row's own values, so the choice does not depend on partitions.
+    row = F.xxhash64(F.lit(seed), *df.columns)
+    first_tree = F.pmod(F.xxhash64("_row", F.lit(1)), F.lit(trees))
+    sampled = (df.select(*feats, row.alias("_row"))
+               .where(F.pmod(F.xxhash64("_row", F.lit(0)), F.lit(1 << 40)) < frac * (1 << 40))
                .withColumn("_t0", first_tree)
                .select("*", F.explode(F.sequence(F.lit(0), F.lit(rep - 1))).alias("_j"))
                .withColumn("tree", F.pmod(F.col("_t0") + F.col("_j") * stride, F.lit(trees))
                            .cast("int"))
-               .withColumn("_r", F.rand(seed))
-               .drop("_t0", "_j"))
+               .withColumn("_r", F.xxhash64("_row", "tree"))
+               .drop("_t0", "_j", "_row"))
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
     k = len(cols)
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_r").head(psi)
+        pdf = pdf.sort_values(["_r", *(f"f{i}" for i in range(k))]).head(psi)
         tree = int(pdf["tree"].iloc[0])
         x = pdf[[f"f{i}" for i in range(k)]].to_numpy(dtype=float)
         return pd.DataFrame(_grow(tree, x, seed, max_depth),
@@ -155,23 +157,15 @@ def isolation_forest_flags(df: DataFrame, cols: list[str], trees: int = 200,
     spark = df.sparkSession
     shared = spark.sparkContext.broadcast(packed)
     norm = average_path(psi)
-    k = len(cols)
-    feats = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"_f{i}")
-             for i, c in enumerate(cols)]
-    with_feats = df.select("*", *feats)
-    out_schema = StructType(with_feats.schema.fields
-                            + [StructField("anomaly_score", DoubleType())])
-
-    def score(batches):
-        nodes = shared.value
-        for pdf in batches:
-            x = pdf[[f"_f{i}" for i in range(k)]].to_numpy(dtype=float)
-            mean_path = _path_lengths(x, nodes) if len(pdf) else np.zeros(0)
-            pdf["anomaly_score"] = np.power(2.0, -mean_path / norm) if norm > 0 else 0.5
-            yield pdf
-
-    scored = (with_feats.mapInPandas(score, out_schema).drop(*[f"_f{i}" for i in range(k)])
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    feats = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in cols]
+
+    @F.pandas_udf("double")
+    def score(*values: pd.Series) -> pd.Series:
+        x = np.column_stack(values).astype(float)
+        mean_path = _path_lengths(x, shared.value)
+        return pd.Series(np.power(2.0, -mean_path / norm) if norm > 0 else np.full(len(x), 0.5))
+
+    scored = df.withColumn("anomaly_score", score(*feats)).persist(StorageLevel.MEMORY_AND_DISK)
     cut = exact_percentiles(scored, {"s": (F.col("anomaly_score"), None)},
                             {"s": [1.0 - contamination]})[("s", 1.0 - contamination)]
     return scored.withColumn("anomaly_iforest", F.coalesce(F.col("anomaly_score") > F.lit(cut),

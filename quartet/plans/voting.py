@@ -7,10 +7,9 @@ map-side partial aggregation builds a compact per-election summary.  A single
 election holding a large share of all ballots therefore costs one partial row per
 task, not one task holding all its ballots.
 
-Kemeny-Young consensus scores every permutation of the candidates against the
-summary's m x m weight array.  The permutation table is bounded by m <= 8
-(at most 40,320 orders), which makes it safe to broadcast; scoring is an array
-expression that stays in generated code.
+Kemeny-Young consensus is found from the m x m weights by a search over subsets of
+candidates.  Listing the score of every order is a separate report, for elections of at
+most eight candidates.
 """
 
 from __future__ import annotations
@@ -19,16 +18,23 @@ import itertools
 import math
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartet.functions.expressions import (
     invert_ranking, is_valid_ranking, position_accuracy, split_int_list)
 from quartet.operators.relational import consecutive_index, seeded_key
+from quartet.session import ship_package
 
+#: Elections up to this size have their orders listed and their pairs summed as columns.
 MAX_CANDIDATES = 8
+#: Largest election searched exactly: 20 candidates take about 200 MB in a task.
+MAX_EXACT = 20
+#: Subset sums that one search step holds at a time.
+SEARCH_CELLS = 1 << 22
 SLOTS = [f"preference_{i}" for i in range(1, 9)]
 
 
@@ -162,9 +168,34 @@ def election_summary(ballots: DataFrame, valid: bool = False) -> DataFrame:
     (m x m longs, entry (a-1) x m + b = voters placing a before b) and
     ``rank_sums`` (m longs: sum of voters x position of candidate c).
     """
-    v = ballots if valid else valid_ballots(ballots)
-    v = v.select("election_id", "candidates", "voters",
-                 invert_ranking("ranking", MAX_CANDIDATES).alias("ranks"))
+    fits = F.col("candidates") <= MAX_CANDIDATES
+    small, large = (part if valid else valid_ballots(part)
+                    for part in (ballots.where(fits), ballots.where(~fits)))
+    return _summary_by_columns(small).unionByName(_summary_by_pairs(large))
+
+
+def _summary_by_pairs(valid: DataFrame) -> DataFrame:
+    """Election summaries for any number of candidates: one row per pair is summed."""
+    m = F.col("candidates")
+    cells = F.transform(F.sequence(F.lit(0), m * m - 1), lambda k: F.when(
+        F.array_position("ranking", (k / m).cast("int") + 1)
+        < F.array_position("ranking", (k % m + 1).cast("int")), F.col("voters")).otherwise(0))
+    summed = (valid.select("election_id", "candidates", "voters", F.posexplode(cells).alias("k", "w"))
+              .groupBy("election_id", "candidates", "k")
+              .agg(F.sum("w").alias("w"), F.sum("voters").alias("all"), F.count("*").alias("n")))
+    gathered = summed.groupBy("election_id", "candidates").agg(
+        F.max("all").alias("total_voters"), F.max("n").alias("ballots"),
+        F.array_sort(F.collect_list(F.struct("k", "w")))["w"].alias("weights"))
+    rank_sums = F.transform(F.sequence(F.lit(0), m - 1), lambda c: F.aggregate(
+        F.sequence(F.lit(0), m - 1), F.col("total_voters"),
+        lambda total, b: total + F.get("weights", b * m + c)))
+    return gathered.withColumn("rank_sums", rank_sums)
+
+
+def _summary_by_columns(valid: DataFrame) -> DataFrame:
+    """Election summaries for at most eight candidates, in a single aggregation."""
+    v = valid.select("election_id", "candidates", "voters",
+                     invert_ranking("ranking", MAX_CANDIDATES).alias("ranks"))
     ranks, voters = F.col("ranks"), F.col("voters")
     pair_aggs = []
     for a in range(1, MAX_CANDIDATES + 1):
@@ -188,12 +219,6 @@ def election_summary(ballots: DataFrame, valid: bool = False) -> DataFrame:
                       rank_sums.cast("array<bigint>").alias("rank_sums"))
 
 
-def check_candidates(ballots: DataFrame) -> None:
-    over = ballots.where(F.col("candidates") > MAX_CANDIDATES).limit(1).count()
-    if over:
-        raise ValueError(f"exact consensus supports at most {MAX_CANDIDATES} candidates")
-
-
 def pairwise_preferences(summary: DataFrame) -> DataFrame:
     """Weight and share of voters ranking a before b, for every ordered pair a != b."""
     m = F.col("candidates")
@@ -229,7 +254,6 @@ def permutations(spark: SparkSession, max_m: int = MAX_CANDIDATES) -> DataFrame:
         raise ValueError(f"at most {MAX_CANDIDATES} candidates")
     key = (id(spark), max_m)
     if key not in _PERMUTATIONS:
-        import numpy as np
         import pyarrow as pa
         cols: dict[str, list] = {"candidates": [], "ordering": [], "lex": [], "block": []}
         pair_cols = []
@@ -261,6 +285,7 @@ def _scored_orders(summary: DataFrame) -> DataFrame:
     """(election, permutation) rows with their score, spread over tasks in blocks
     of at most 5,040 permutations so one election never loads a single task."""
     spark = summary.sparkSession
+    summary = summary.where(F.col("candidates") <= MAX_CANDIDATES)
     perms = F.broadcast(permutations(spark))
     m = F.col("candidates")
     units = summary.select(
@@ -284,6 +309,9 @@ def _factorial(m: Column) -> Column:
 def kemeny_order_scores(summary: DataFrame) -> DataFrame:
     """Every order of each election's candidates with its total pairwise agreement.
 
+    Elections of more than eight candidates have too many orders to list and are left
+    out; :func:`kemeny_consensus` covers them.
+
     The score is a plain sum of 28 array lookups (padded with a zero weight), so
     it stays in generated code.
     """
@@ -291,70 +319,63 @@ def kemeny_order_scores(summary: DataFrame) -> DataFrame:
                                           "ordering", "score")
 
 
-_POWERS = [1 << k for k in range(MAX_CANDIDATES + 1)]
-
-
-def _bit(c: Column) -> Column:
-    """2^c for 0 <= c <= 8, as a lookup (the shift functions take a fixed count)."""
-    return F.element_at(F.array(*[F.lit(p) for p in _POWERS]), c + 1)
+def best_orders(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Best order and its score for elections of equal size (elections x m x m weights).
 
-
-def _gain(w: Column, m: Column, c: Column, subset: Column) -> Column:
-    """Voters placing c before each other member of ``subset`` (bitmask, 0-based)."""
-    others = F.filter(F.sequence(F.lit(0), m - 1),
-                      lambda d: (d != c) & (subset.bitwiseAND(_bit(d)) != 0))
-    return F.aggregate(others, F.lit(0).cast("long"),
-                       lambda acc, d: acc + F.element_at(w, c * m + d + 1))
+    The best order of a subset puts some candidate first and the rest in their own best
+    order.  The order is then read back from the full set; taking the smallest candidate
+    among equals gives the lexicographically smallest order.
+    """
+    n, m, _ = weights.shape
+    ahead = np.zeros((n, m, 1 << m), dtype=np.int64)  # voters placing one before a subset
+    for d in range(m):
+        ahead[:, :, 1 << d:2 << d] = ahead[:, :, :1 << d] + weights[:, :, d, None]
+    best = np.zeros((n, 1 << m), dtype=np.int64)
+    subsets = np.arange(1 << m)
+    sizes = np.bitwise_count(subsets)
+    for size in range(1, m + 1):
+        for c in range(m):
+            whole = subsets[(sizes == size) & (subsets >> c & 1 == 1)]
+            rest = whole ^ (1 << c)
+            best[:, whole] = np.maximum(best[:, whole], ahead[:, c, rest] + best[:, rest])
+    each, candidates = np.arange(n)[:, None], np.arange(m)
+    left, order = np.full((n, 1), (1 << m) - 1), []
+    for _ in range(m):
+        rest = left & ~(1 << candidates)
+        value = np.where(rest != left, ahead[each, candidates, rest] + best[each, rest], -1)
+        first = value.argmax(axis=1)
+        order.append(first + 1)
+        left = left ^ (1 << first)[:, None]
+    return np.stack(order, axis=1), best[:, -1]
 
 
 def kemeny_consensus(summary: DataFrame) -> DataFrame:
-    """Best order per election by a dynamic program over candidate subsets.
-
-    best(S) is the largest agreement of any order of the subset S with the
-    voters, counting pairs inside S: best(S) = max over c in S of
-    gain(c, S without c) + best(S without c), where c goes first.  Subsets are
-    visited in increasing bitmask order, so every smaller subset is ready.  The
-    order is then read back from the full set, taking the smallest candidate that
-    attains the optimum at each step, which yields the lexicographically smallest
-    optimal order.  Work per election is 2^m x m^2 array steps (about 16,000 for
-    eight candidates) instead of scoring all m! orders, and it runs as built-in
-    higher-order functions on one row per election.
+    """The order with the highest pairwise agreement, per election.
+
+    Ties go to the lexicographically smallest order.  Elections of more than
+    ``MAX_EXACT`` candidates keep their row, with null results.
     """
-    w, m = F.col("weights"), F.col("candidates")
-    seq = F.sequence(F.lit(0), m - 1)
-
-    def best(acc: Column, s: Column) -> Column:
-        members = F.filter(seq, lambda c: s.bitwiseAND(_bit(c)) != 0)
-        return F.array_max(F.transform(
-            members, lambda c: _gain(w, m, c, s.bitwiseXOR(_bit(c)))
-            + F.element_at(acc, s.bitwiseXOR(_bit(c)) + 1)))
-
-    full = _bit(m) - 1
-    table = F.aggregate(F.sequence(F.lit(1), full), F.array(F.lit(0).cast("long")),
-                        lambda acc, s: F.concat(acc, F.array(best(acc, s))))
-    scored = summary.select("election_id", "candidates", "total_voters", "weights",
-                            table.alias("best"))
-    f = F.col("best")
-
-    def first_choice(st: Column) -> Column:
-        s = st["s"]
-        ok = F.filter(seq, lambda c: (s.bitwiseAND(_bit(c)) != 0)
-                      & (F.element_at(f, s + 1)
-                         == _gain(w, m, c, s.bitwiseXOR(_bit(c)))
-                         + F.element_at(f, s.bitwiseXOR(_bit(c)) + 1)))
-        return F.element_at(ok, 1)
-
-    start = F.struct(full.alias("s"), F.array().cast("array<int>").alias("order"))
-    walk = F.aggregate(
-        F.sequence(F.lit(1), m), start,
-        lambda st, _: F.struct(
-            st["s"].bitwiseXOR(_bit(first_choice(st))).alias("s"),
-            F.concat(st["order"], F.array((first_choice(st) + 1).cast("int"))).alias("order")))
-    score = F.element_at(f, full + 1)
-    return scored.select(
-        "election_id", "candidates", walk["order"].alias("consensus"),
-        F.element_at(walk["order"], 1).alias("winner"), score.alias("score"),
-        (score / F.col("total_voters")).alias("score_share"))
+    ship_package(summary.sparkSession)
+
+    def search(batches):
+        for batch in batches:
+            orders = pd.Series([None] * len(batch), index=batch.index, dtype=object)
+            scores = pd.Series(pd.NA, index=batch.index, dtype="Int64")
+            for m, same in batch[batch["candidates"] <= MAX_EXACT].groupby("candidates"):
+                step = max(1, SEARCH_CELLS // (m << m))
+                for start in range(0, len(same), step):
+                    part = same.iloc[start:start + step]
+                    found, score = best_orders(np.stack(part["weights"]).reshape(-1, m, m))
+                    orders[part.index] = pd.Series(list(found), index=part.index)
+                    scores[part.index] = score
+            yield batch.drop(columns="weights").assign(consensus=orders, score=scores)
+
+    found = summary.select("election_id", "candidates", "total_voters", "weights").mapInPandas(
+        search, "election_id long, candidates int, total_voters long, "
+                "consensus array<int>, score long")
+    return found.select("election_id", "candidates", "consensus",
+                        F.get("consensus", F.lit(0)).alias("winner"), "score",
+                        (F.col("score") / F.col("total_voters")).alias("score_share"))
 
 
 def mean_rank_features(summary: DataFrame) -> DataFrame:
@@ -399,8 +420,7 @@ def borda_kemeny_agreement(summary: DataFrame) -> DataFrame:
 def winners(summary: DataFrame, consensus: DataFrame) -> DataFrame:
     """(election_id, truth = Kemeny winner, predicted = Borda winner).
 
-    ``consensus`` should be a written table: joins and filters on it would otherwise
-    repeat the search for the best order.
+    ``consensus`` is best a written table, so that the search runs once.
     """
     k = consensus.select("election_id", F.col("winner").alias("truth"))
     b = borda_points(summary).select("election_id",

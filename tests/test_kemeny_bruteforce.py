@@ -6,12 +6,15 @@ election is scored here and the best (ties: lexicographically smallest) kept.
 
 from __future__ import annotations
 
+import itertools
+import random
 from collections import defaultdict
 from itertools import permutations
 
 import pytest
 
 from quartet.jobs import voting
+from quartet.plans import voting as V
 from quartet.plans.sql import all_sql
 
 from helpers import duck
@@ -59,3 +62,28 @@ def test_order_scores_cover_all_permutations(spark, data_root):
     sizes = {r.election_id: r.candidates for r in voting.mean_rank_features(spark, base).collect()}
     factorial = {3: 6, 4: 24, 5: 120, 6: 720, 7: 5040, 8: 40320}
     assert counts == {e: factorial[m] for e, m in sizes.items()}
+
+
+def test_large_election_beside_small_ones(spark):
+    rng = random.Random(3)
+    elections = {1: 9, 2: 3, 3: 8, 4: 21}
+    ballots = [(100 * e + i, e, m, rng.randint(1, 9), rng.sample(range(1, m + 1), m))
+               for e, m in elections.items() for i in range(12)]
+    summary = V.election_summary(spark.createDataFrame(
+        ballots, "ballot_id long, election_id long, candidates int, voters long, ranking array<int>"))
+    ranks = {r["election_id"]: r["rank_sums"] for r in summary.collect()}
+    found = {r["election_id"]: r for r in V.kemeny_consensus(summary).collect()}
+    assert set(found) == set(ranks) == set(elections)
+    assert found[4]["consensus"] is None and found[4]["score"] is None
+    for e, m in elections.items():
+        own = [(b[3], b[4]) for b in ballots if b[1] == e]
+        assert ranks[e] == [sum(v * (r.index(c) + 1) for v, r in own) for c in range(1, m + 1)]
+    own = [(b[3], b[4]) for b in ballots if b[1] == 1]
+    weight = [[sum(v for v, r in own if a != b and r.index(a) < r.index(b)) for b in range(1, 10)]
+              for a in range(1, 10)]
+    best = max(sum(weight[a][b] for a, b in itertools.combinations(order, 2))
+               for order in itertools.permutations(range(9)))
+    order = [c - 1 for c in found[1]["consensus"]]
+    assert found[1]["score"] == best == sum(weight[a][b] for a, b in itertools.combinations(order, 2))
+    assert V.kemeny_consensus(summary).where("winner = 1").count() == sum(
+        r["winner"] == 1 for r in found.values())

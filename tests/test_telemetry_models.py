@@ -6,8 +6,10 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from quartet.jobs import telemetry
+from quartet.operators.anomaly import isolation_forest_flags
 from quartet.plans.sql.telemetry import CLEANED, FULL
 
 from helpers import duck
@@ -60,3 +62,11 @@ def test_isolation_forest_laws(spark, sf_mid):
     again = {r.record_id for r in telemetry.isolation_forest_anomalies(spark, sf_mid).collect()
              if r.anomaly_iforest}
     assert again == flagged
+
+
+def test_isolation_forest_ignores_partitioning(spark):
+    rows = spark.range(5000).select("id", *(F.rand(i).alias(f"m{i}") for i in range(3))).toPandas()
+    df = spark.createDataFrame(rows)
+    flagged = [{r["id"] for r in isolation_forest_flags(df.repartition(n), ["m0", "m1", "m2"], trees=20)
+                .where("anomaly_iforest").collect()} for n in (3, 8)]
+    assert flagged[0] == flagged[1] and 25 <= len(flagged[0]) <= 75
