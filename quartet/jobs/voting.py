@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,3 +130,28 @@ def build_election_training_set(spark: SparkSession, base: str) -> DataFrame:
     folder = job_folder(spark, "build_election_training_set")
     return write_table(V.build_election_training_set(_ballots(spark, base)),
                        f"{folder}/training_set", spark=spark)
+
+
+def kemeny_runtime_per_election(spark: SparkSession, base: str) -> DataFrame:
+    """How many elections per second exact consensus solves, by number of candidates.
+
+    Each number of candidates is timed on its own, from reading the ballots to having
+    every consensus.  ``total_score`` sums the scores found and repeats between runs;
+    the times do not.
+    """
+    both = tables(spark, base, "election_ballots", "wide_ballots")
+    counts = set()
+    for ballots in both:
+        valid = ballots.where(V.is_valid_ranking("ranking", "candidates"))
+        counts |= {r["candidates"] for r in valid.select("candidates").distinct().collect()}
+    rows = []
+    for m in sorted(counts):
+        start, elections, total = time.perf_counter(), 0, 0
+        for ballots in both:
+            summary = V.election_summary(ballots.where(F.col("candidates") == m))
+            n, score = V.kemeny_consensus(summary).agg(F.count("*"), F.sum("score")).first()
+            elections, total = elections + n, total + (score or 0)
+        seconds = time.perf_counter() - start
+        rows.append((m, elections, total, seconds, elections / seconds))
+    return spark.createDataFrame(rows, "candidates int, elections long, total_score long, "
+                                       "seconds double, elections_per_second double")

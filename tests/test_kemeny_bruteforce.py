@@ -87,3 +87,15 @@ def test_large_election_beside_small_ones(spark):
     assert found[1]["score"] == best == sum(weight[a][b] for a, b in itertools.combinations(order, 2))
     assert V.kemeny_consensus(summary).where("winner = 1").count() == sum(
         r["winner"] == 1 for r in found.values())
+
+
+def test_runtime_report_solves_every_election(spark, sf_small):
+    report = {r["candidates"]: r for r in voting.kemeny_runtime_per_election(spark, sf_small).collect()}
+    found = defaultdict(lambda: [0, 0])
+    for name in ("election_ballots", "wide_ballots"):
+        ballots = spark.read.parquet(f"{sf_small}/{name}.parquet")
+        for r in V.kemeny_consensus(V.election_summary(ballots)).collect():
+            found[r["candidates"]][0] += 1
+            found[r["candidates"]][1] += r["score"]
+    assert {m: [r["elections"], r["total_score"]] for m, r in report.items()} == found
+    assert {8, 9, 10} <= set(report) and all(r["seconds"] > 0 for r in report.values())
