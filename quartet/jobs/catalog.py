@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quartet.jobs import tables
+from quartet.jobs import publish_table, tables
 from quartet.plans import catalog as C
 from quartet.session import job_folder
 
@@ -64,3 +64,10 @@ def actors_in_both_formats(spark: SparkSession, base: str) -> DataFrame:
 def catalog_constraint_report(spark: SparkSession, base: str) -> DataFrame:
     folder = job_folder(spark, "catalog_constraint_report")
     return C.load_catalog(spark, _titles(spark, base), f"{folder}/titles")
+
+
+def clean_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Write the typed catalog and, beside it, the titles whose show_id is not unique."""
+    typed, conflicts = C.clean_catalog(_titles(spark, base))
+    publish_table(spark, conflicts, "catalog_conflicts")
+    return publish_table(spark, typed, "clean_catalog")

@@ -164,3 +164,27 @@ def load_catalog(spark, titles: DataFrame, path: str,
                             for f in CATALOG_SCHEMA.split(", ")])
     written = write_table(typed, path, table, spark)
     return catalog_constraints(written)
+
+
+def clean_catalog(titles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The typed catalog with one row per show_id, and the rows of conflicting ids.
+
+    Exact repeats count once.  A duration that was entered as the rating is moved back.
+    """
+    rows = titles.distinct()
+    shared = rows.groupBy("show_id").count().where("count > 1").select("show_id")
+    misplaced = F.col("duration").isNull() & F.coalesce(
+        F.col("rating").rlike(r"\A[0-9]+ min\z"), F.lit(False))
+    duration = F.when(misplaced, F.col("rating")).otherwise(F.col("duration"))
+
+    def number(pattern: str) -> Column:
+        return F.regexp_extract(duration, pattern, 1).try_cast("int")
+
+    typed = rows.join(shared, "show_id", "left_anti").select(
+        "show_id", "type", "title", "director", split_list("casts").alias("cast_members"),
+        split_list("country").alias("countries"), parse_long_date("date_added").alias("date_added"),
+        "release_year", F.when(~misplaced, F.col("rating")).alias("rating"),
+        number(r"\A([0-9]+) min\z").alias("minutes"),
+        number(r"\A([0-9]+) Seasons?\z").alias("seasons"),
+        split_list("listed_in").alias("genres"), "description")
+    return typed, rows.join(shared, "show_id", "left_semi")
