@@ -36,7 +36,7 @@ def similar_texts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Words and unigram tokens of every document."""
+    """Words and tokens of every document."""
     return count_tokens(read_table(spark, base, "documents"),
                         tokenizer_file("piece_bpe_32k.model"))
 

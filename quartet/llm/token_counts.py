@@ -1,97 +1,40 @@
-"""Token counts under a unigram model, shared along a trie of distinct words."""
+"""Token counts of whole texts by a sentencepiece tokenizer."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartet.llm.common import whole_text
-from quartet.session import ship_package
-
-#: What sentencepiece puts before a word in place of the space.
-WORD_START = "▁"
-#: Words whose counts a task remembers, at most, before it starts anew.
-KNOWN_WORDS = 1_000_000
-#: Added per byte of a character that no piece covers.
-BYTE_SCORE = -20.0
-
-
-def piece_scores(model_path: str) -> dict[str, float]:
-    """Log scores of a sentencepiece file's pieces, by Zipf's law over their ranks.
-
-    Files of merge vocabularies hold ranks only; a piece's probability is taken as
-    inversely proportional to its rank.
-    """
-    from sentencepiece import SentencePieceProcessor
-
-    model = SentencePieceProcessor(model_file=model_path)
-    ordinary = [i for i in range(model.get_piece_size())
-                if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    return {model.id_to_piece(i): -math.log(rank + 1) for rank, i in enumerate(ordinary, 1)}
-
-
-def count_sorted(words: list[str], scores: dict[str, float]) -> list[int]:
-    """Tokens of each word's best segmentation; ``words`` must be sorted.
-
-    Sorted words visit the trie depth first: the best scores up to each character stay
-    on a stack, and only the characters after the prefix shared with the word before
-    are computed.  Ties go to the longer last piece.
-    """
-    longest = max(map(len, scores), default=0)
-    best, tokens, before, counts = [0.0], [0], "", []
-    for word in words:
-        shared = 0
-        for a, b in zip(before, word):
-            if a != b:
-                break
-            shared += 1
-        del best[shared + 1:], tokens[shared + 1:]
-        for end in range(shared + 1, len(word) + 1):
-            size = len(word[end - 1].encode())
-            top, n = best[end - 1] + BYTE_SCORE * size, tokens[end - 1] + size
-            for start in range(end - 1, max(-1, end - longest - 1), -1):
-                score = scores.get(word[start:end])
-                if score is not None and best[start] + score >= top:
-                    top, n = best[start] + score, tokens[start] + 1
-            best.append(top)
-            tokens.append(n)
-        counts.append(tokens[-1])
-        before = word
-    return counts
 
 
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
-    """Count the tokens of whole texts.
+    """Count the tokens that a sentencepiece file gives for whole texts.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Texts are read
-    as lower-cased (A-Z) words; each word with its start mark is segmented into the
-    pieces of highest total score, and characters without a piece count their UTF-8
-    bytes.  Null and empty texts have no tokens.  Returns ``doc_id``, ``n_words`` and
-    ``n_tokens``, one row per input row; an empty table gives no rows.
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Texts are
+    encoded as they are, with their capitals, line breaks and repeated spaces, and
+    without start or end tokens.  Null and empty texts have no tokens.  Returns
+    ``doc_id``, ``n_words`` and ``n_tokens``, one row per input row; an empty table
+    gives no rows.
 
-    Every task segments the distinct words of its own texts; nothing is shuffled.
-    ``model_path`` is read on Spark's driver only.
+    Nothing is shuffled.  ``model_path`` is read on Spark's driver only.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    scores = spark.sparkContext.broadcast(piece_scores(model_path))
+    model = docs.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, int] = {}
+        from sentencepiece import SentencePieceProcessor
+
+        encode = SentencePieceProcessor(model_proto=model.value).encode
         for batch in batches:
-            texts = [text.encode().lower().split() for text in batch.column(1).to_pylist()]
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-            new = sorted({word for text in texts for word in text}.difference(known))
-            known.update(zip(new, count_sorted([WORD_START + word.decode() for word in new],
-                                               scores.value)))
+            texts = batch.column(1).to_pylist()
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(len, texts), pa.int64()),
-                 pa.array([sum(map(known.__getitem__, text)) for text in texts], pa.int64())],
+                [batch.column(0),
+                 pa.array([len(text.encode().split()) for text in texts], pa.int64()),
+                 pa.array([len(encode(text)) for text in texts], pa.int64())],
                 ["doc_id", "n_words", "n_tokens"])
 
     return docs.select(F.col("doc_id").cast("long"), whole_text(F.col("text"))).mapInArrow(
