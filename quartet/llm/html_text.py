@@ -14,14 +14,20 @@ from quartet.session import ship_package
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark "
                    "q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
-NEVER_TEXT = frozenset("head script style noscript template svg math iframe object canvas nav footer "
-                       "aside form button select textarea dialog menu".split())
+NEVER_TEXT = frozenset("head script style noscript template svg math iframe object canvas "
+                       "button select textarea".split())
+#: Elements that are page furniture unless the article is inside them.
+FURNITURE_TAGS = frozenset("nav footer aside dialog menu".split())
 #: Words in class, id or role that mark page furniture.
 FURNITURE = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
     "cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices "
     "pagination popup promo promoted related replies share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split())
+#: Furniture whose own text can be longer than the article.
+LONG_FURNITURE = frozenset(
+    "comment comments consent cookie cookies disqus footer modal newsletter notice notices popup "
+    "related replies subscribe".split())
 #: Page headers are furniture, headers inside the article hold its title.
 HEADER = frozenset({"header", "masthead"})
 ARTICLE = frozenset({"article", "main"})
@@ -29,18 +35,24 @@ HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 
 
 class Node:
-    __slots__ = ("tag", "parent", "hidden", "in_article", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "names", "hidden", "in_article", "furniture", "weight", "titled",
+                 "points", "chars", "link_chars")
 
     def __init__(self, tag: str, parent: Node | None, names: set[str]):
-        self.tag, self.parent = tag, parent
+        self.tag, self.parent, self.names = tag, parent, names
         self.in_article = tag in ARTICLE or (parent is not None and parent.in_article)
-        whole = tag in ("html", "body") or tag in ARTICLE and not names & {"comment", "comments"}
-        self.hidden = (parent is not None and parent.hidden) or tag in NEVER_TEXT or (
+        self.hidden = (parent is not None and parent.hidden) or tag in NEVER_TEXT
+        whole = tag in ("html", "body") or self.is_article()
+        self.furniture = tag in FURNITURE_TAGS or tag == "form" or (
             not whole and (bool(names & FURNITURE) or (
                 not self.in_article and (tag == "header" or bool(names & HEADER)))))
-        self.points = 0.0
+        self.weight = self.points = 0.0
+        self.titled = False
         self.chars = self.link_chars = 0
 
+    def is_article(self) -> bool:
+        return self.tag in ARTICLE and not self.names & {"comment", "comments"}
+
     def up(self) -> Iterator[Node]:
         node = self
         while node is not None:
@@ -48,29 +60,85 @@ class Node:
             node = node.parent
 
 
+def _points(text: str) -> float:
+    return 1 + text.count(",") + min(len(text) / 100, 3.0)
+
+
 class PageTree(HTMLParser):
     """Collects a page's text blocks with their place in the tree."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.node = Node("", None, set())
-        self.blocks: list[tuple[Node, str]] = []
-        self.text: list[str] = []
-        self.link_chars = 0
+        self.nodes: list[Node] = []
+        #: Each block's element and its pieces: element, text, whether it is link text.
+        self.pieces: list[tuple[Node, list[tuple[Node, str, bool]]]] = []
+        self.text: list[tuple[Node, str, bool]] = []
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text:
-            block = next(n for n in self.node.up() if n.tag not in INLINE)
-            self.blocks.append((block, text))
-            for node in block.up():
-                node.chars += len(text)
-                node.link_chars += min(self.link_chars, len(text))
-        self.text, self.link_chars = [], 0
+        if self.text:
+            self.pieces.append((next(n for n in self.node.up() if n.tag not in INLINE), self.text))
+            self.text = []
+
+    def blocks(self) -> list[tuple[Node, str]]:
+        """The text blocks outside page furniture, counted in all elements around them."""
+        self._hide_furniture()
+        blocks = []
+        for block, pieces in self.pieces:
+            seen = [piece for piece in pieces if piece[1] == " " or not piece[0].hidden]
+            text = " ".join("".join(data for _, data, _ in seen).split())
+            if text:
+                blocks.append((block, text))
+                link_chars = sum(len(data.strip()) for _, data, is_link in seen if is_link)
+                for node in block.up():
+                    node.chars += len(text)
+                    node.link_chars += min(link_chars, len(text))
+        return blocks
+
+    def _hide_furniture(self) -> None:
+        """Hide furniture, but no element that wraps the page's article.
+
+        Names such as ``has-sidebar`` mark wrappers like the furniture itself, so the
+        points of the text inside and outside decide.
+        """
+        if not any(node.furniture for node in self.nodes):
+            return
+        plain, own = 0.0, {}
+        for block, pieces in self.pieces:
+            text = " ".join("".join(data for _, data, is_link in pieces if not is_link).split())
+            if not text or block.tag in HEADINGS:
+                continue
+            points, inner = _points(text), None
+            for node in pieces[0][0].up():
+                node.weight += points
+                if inner is None and node.furniture:
+                    inner = node
+            if inner is None:
+                plain += points
+            else:
+                own[id(inner)] = own.get(id(inner), 0.0) + points
+        total = next(reversed(list(self.node.up()))).weight
+        article = max((n for n in self.nodes if n.is_article() and not n.hidden),
+                      key=lambda n: (n.tag == "main", n.weight), default=None)
+        around = set() if article is None else {id(n) for n in article.up()}
+        for node in self.nodes:  # parents come before what they hold
+            if node.furniture and not node.hidden:
+                if id(node) in around and article.weight > plain:
+                    wraps = True
+                elif node.tag in FURNITURE_TAGS or node.tag == "header" or 2 * node.weight <= total:
+                    wraps = False
+                else:
+                    wraps = node.titled or (
+                        not node.names & LONG_FURNITURE and 10 * plain < node.weight)
+                if wraps:
+                    plain += own.get(id(node), 0.0)
+                else:
+                    node.hidden = True
+            node.hidden = node.hidden or node.parent.hidden
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
-            self.text.append(" ")
+            self.text.append((self.node, " ", False))
         if tag not in INLINE:
             self.end_block()
             if tag not in VOID:
@@ -78,6 +146,10 @@ class PageTree(HTMLParser):
         if tag not in VOID:
             named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
             self.node = Node(tag, self.node, set(re.split(r"[^a-z]+", named.lower())))
+            self.nodes.append(self.node)
+            if tag == "h1":
+                for node in self.node.up():
+                    node.titled = True
 
     def _close_left_open(self, tag: str) -> None:
         """A new block ends an open paragraph, and an item ends the item before."""
@@ -99,9 +171,7 @@ class PageTree(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.node.hidden:
-            self.text.append(data)
-            if any(n.tag == "a" for n in self.node.up()):
-                self.link_chars += len(data.strip())
+            self.text.append((self.node, data, any(n.tag == "a" for n in self.node.up())))
 
 
 def _link_share(node: Node) -> float:
@@ -120,20 +190,21 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_block()
-    if not page.blocks:
+    blocks = page.blocks()
+    if not blocks:
         return ""
     holders: dict[int, Node] = {}
-    for block, text in page.blocks:
+    for block, text in blocks:
         if block.tag in HEADINGS:
             continue
-        points = 1 + text.count(",") + min(len(text) / 100, 3.0)
+        points = _points(text)
         around = block.parent if block.tag in ("p", "pre", "li", "blockquote") else block
         for node in (around or block).up():
             node.points += points
             holders[id(node)] = node
             points /= 2
     if not holders:
-        best = page.blocks[0][0].parent or page.blocks[0][0]
+        best = blocks[0][0].parent or blocks[0][0]
     else:
         best = max(holders.values(), key=lambda n: n.points * (1 - _link_share(n)))
         if _link_share(best) > 0.9:
@@ -154,7 +225,7 @@ def main_text(html: str) -> str:
             below = node
         return False
 
-    return "\n\n".join(text for block, text in page.blocks if kept(block))
+    return "\n\n".join(text for block, text in blocks if kept(block))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -162,7 +233,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored.
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-    reader comments are left out.  Null and empty pages have the empty text.  Returns
+    reader comments are left out; an element around the article is not, whatever its
+    name.  Null and empty pages have the empty text.  Returns
     ``page_id``, ``url``, ``text`` and ``n_chars``, one row per input row; repeated
     rows are kept, and an empty table gives no rows.
     """

@@ -148,6 +148,26 @@ def test_main_text_leaves_furniture_out():
     assert main_text("") == main_text("<script>x</script>") == ""
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<div class='content-sidebar-wrap'>", "</div>"), ("<div class='has-sidebar'>", "</div>"),
+    ("<form action=x>", "</form>"), ("<form><div class='has-sidebar'>", "</div></form>"),
+    ("<div id='post-with-comments'>", "</div>")])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_main_text_inside_wrappers_named_like_furniture(start, end, tag):
+    page = (f"<body><header><p>Site name</p></header>{start}<div class=sidebar><p>Read this, too</p></div>"
+            f"<{tag}><h1>Title</h1><p>First, long, with commas, and words.</p><p>Second, part</p></{tag}>"
+            f"<div class=comments><p>Nice, very nice</p></div>{end}<footer><p>end</p></footer>")
+    assert main_text(page) == "Title\n\nFirst, long, with commas, and words.\n\nSecond, part"
+
+
+def test_main_text_leaves_longer_furniture_out():
+    talk = "<p>Nice, very nice, I agree, and so on, as ever</p>" * 30
+    article = ["Shorter, but whole, with commas, and words."] * 5
+    for name in ("comments", "cookie-notice", "sidebar"):
+        assert main_text(f"<div id=content><h1>Title</h1><p>{'<p>'.join(article)}</div>"
+                         f"<div class={name}>{talk}</div>") == "\n\n".join(["Title", *article])
+
+
 def test_documents_repeat_as_often_as_asked(spark):
     ids = [*range(3000), 7, None]
     docs = spark.createDataFrame([(i, f"text {i}", "clash") for i in ids],
