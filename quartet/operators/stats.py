@@ -2,8 +2,8 @@
 
 * ``exact_percentiles`` finds exact, linearly interpolated quantiles by distributed
   selection: a mergeable quantile sketch brackets each wanted order statistic,
-  exact counts confirm the bracket, and only the (bounded) bracket contents are
-  read back.  Spark's ``percentile`` aggregate would instead hold every distinct
+  exact counts confirm the bracket, and running totals over the distinct values
+  inside it find the rank.  Spark's ``percentile`` aggregate would instead hold every distinct
   value of a group in one task's memory.
 * ``column_modes`` finds the most frequent value of several columns in one
   shuffle with map-side combining.
@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -60,8 +60,9 @@ def exact_percentiles(df: DataFrame, series: dict[str, tuple[Column, Column | No
 
     Returns ``{(name, p): value}`` (None for an empty series) and the counts under
     ``{(name, "n"): n}``.  Every round is one Spark job over all series at once;
-    the values read back to the Spark driver are bounded by ``max_collect`` per
-    wanted order statistic.
+    brackets shrink until they hold at most ``max_collect`` rows or cannot shrink for
+    repeated values, which are counted and never gathered.  One value per wanted order
+    statistic is read back to the Spark driver.
     """
     names = list(probs)
     vals = {k: _series_values(series, k) for k in names}
@@ -146,19 +147,20 @@ def _refine(df, vals, counts, targets, accuracy, max_collect, max_rounds) -> Non
     rest = [t for t in pending if not t.done]
     if not rest:
         return
-    # Read back the values inside each remaining bracket and pick the order statistic.
+    # Count each value inside the remaining brackets and find the ranks by running totals.
     picks = F.array(*[
         F.when(_in_bracket(vals[t.series], t),
-               F.struct(F.lit(j).alias("t"), vals[t.series].cast("double").alias("v")))
+               F.struct(F.lit(j).alias("t"), vals[t.series].cast("double").alias("v"),
+                        F.lit(t.rank - t.below).cast("long").alias("before")))
         for j, t in enumerate(rest)])
-    bracket = (df.select(F.explode(F.filter(picks, lambda x: x.isNotNull())).alias("x"))
-               .select("x.t", "x.v"))
-    within = (bracket.groupBy("t")
-              .agg(F.sort_array(F.collect_list("v")).alias("vs")).collect())
-    by_target = {r["t"]: r["vs"] for r in within}
+    values = (df.select(F.explode(F.filter(picks, lambda x: x.isNotNull())).alias("x"))
+              .groupBy("x.t", "x.v", "x.before").count())
+    running = F.sum("count").over(Window.partitionBy("t").orderBy("v"))
+    found = (values.withColumn("running", running).where("running > before")
+             .groupBy("t").agg(F.min("v").alias("v")).collect())
+    by_target = {r["t"]: r["v"] for r in found}
     for j, t in enumerate(rest):
-        vs = by_target.get(j, [])
-        t.value, t.done = float(vs[t.rank - t.below]), True
+        t.value, t.done = float(by_target[j]), True
 
 
 def exact_median(df: DataFrame, value: Column, where: Column | None = None) -> float | None:
