@@ -15,7 +15,10 @@ from quartet.llm.html_text import extract_main_text
 from quartet.llm.ngram_join import link_similar_texts
 from quartet.llm.packing import pack_documents
 from quartet.llm.pairwise_quality import classify_quality
+from quartet.llm.record_files import read_token_records, with_token_starts, write_token_records
+from quartet.llm.token_alignment import align_tokenizers
 from quartet.llm.token_counts import count_tokens
+from quartet.session import job_folder
 from quartet.sources.tables import read_table
 
 
@@ -78,3 +81,24 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
 def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """The main text of every web page."""
     return extract_main_text(read_table(spark, base, "pages"))
+
+
+def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    aligned = align_tokenizers(read_table(spark, base, "documents"),
+                               tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                          digest.alias("groups_sha256"))
+
+
+def token_records(spark: SparkSession, base: str) -> DataFrame:
+    """Where each document's tokens lie in the record files, as read back from them."""
+    folder = job_folder(spark, "token_records")
+    index = write_token_records(read_table(spark, base, "documents"),
+                                tokenizer_file("word_bpe_49k.json"), folder)
+    records = read_token_records(index, folder).select(
+        "doc_id", "file", "tokens_before", "offset", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
+    return with_token_starts(records, index).select(
+        "doc_id", "start", "n_tokens", "ids_crc32", "file", "offset")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from quartet.llm.word_tokens import ID_TYPE, shared_tokenizer
+from quartet.llm.word_tokens import ID_TYPE, shared_tokenizer, text_slices
 from quartet.session import ship_package
 
 #: Rests shorter than this are not given a class of their own.
@@ -113,8 +113,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
         for batch in batches:
             ids = batch.column(0).to_pylist()
             texts = [text or "" for text in batch.column(1).to_pylist()]
-            for at in range(0, len(texts), 500):
-                for doc_id, encoded in zip(ids[at:], tokenizer.encode(texts[at:at + 500])):
+            for some in text_slices(texts):
+                for doc_id, encoded in zip(ids[some], tokenizer.encode(texts[some])):
                     packer.add(doc_id, encoded + end)
                 yield packer.take()
         packer.finish()
