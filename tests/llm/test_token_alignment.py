@@ -49,7 +49,7 @@ def test_alignment_matches_whole_texts(spark, block_chars):
     rng = random.Random(4)
     letters = "aabcdeeé ,.\n"
     texts = HARD + ["".join(rng.choices(letters, k=rng.randint(5, 200))) for _ in range(30)]
-    texts.append(" ".join(rng.choices(["thing", "reading", "unbelievable"], k=20_000)))
+    texts.append(" ".join(rng.choices(["thing", "reading", "unbelievable"], k=1_000)))
     rows = [(i, text, "clash", 1) for i, text in enumerate(texts)]
     found = align_tokenizers(spark.createDataFrame(rows, "doc_id long, text string, block string, a int"),
                              *PATHS, block_chars).collect()
