@@ -11,6 +11,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,9 @@ from quartet.session import ship_package
 #: follows it, up to the next space or line feed.
 CHUNK = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 #: Texts are aligned in blocks of about this many characters.
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 6_000_000
+#: Distinct chunks that are encoded and aligned at once.
+PART_CHUNKS = 30_000
 BLOCK_SCHEMA = (
     "block long, doc_ids array<long>, doc_chunks binary, codes binary, chunk_numbers binary, "
     "chunk_links binary, link_pairs binary, link_times binary, chunk_groups binary, "
@@ -130,7 +133,7 @@ class AlignedChunks:
     ``numbers`` has a row per chunk: tokens of A, tokens of B, groups, links, and whether
     the chunk could be encoded.  ``links`` says where each chunk's links begin; a link has a
     pair (an index into the distinct id pairs ``a``, ``b``) and ``times``, how often it
-    occurs in the chunk.  ``groups`` is the text of all groups, each closed by ``;``.
+    occurs in the chunk.  ``groups`` is the text of all groups, each closed by ``;``, and ``group_sizes`` the length of each chunk's part of it.
     """
 
     def __init__(self, chunks: list[str], tokenizers: TokenizerPair):
@@ -157,7 +160,7 @@ class AlignedChunks:
         self.numbers = np.stack([
             np.bincount(group_chunk[a_group], minlength=self.count),
             np.bincount(group_chunk[b_group], minlength=self.count),
-            np.bincount(group_chunk, minlength=self.count), n_links, sizes > 0], axis=1).astype(np.int64)
+            np.bincount(group_chunk, minlength=self.count), n_links, sizes > 0], axis=1).astype(np.uint32)
 
     def _encode(self, chunks: list[str], first: int) -> Iterator[tuple]:
         """Encode many chunks as one text; where that fails, halves of them."""
@@ -187,7 +190,7 @@ class AlignedChunks:
         pairs, self.pairs = np.unique(
             (a_key[left] & 0xFFFFFFFF) << 32 | b_key[right] & 0xFFFFFFFF, return_inverse=True)
         self.a, self.b = pairs >> 32, pairs & 0xFFFFFFFF
-        self.times = a_times[left] * b_times[right]
+        self.times = (a_times[left] * b_times[right]).astype(np.uint32)
         self.links = np.searchsorted(group_chunk[of[left]], np.arange(self.count + 1))
 
     def _write_groups(self, a, b, a_group, b_group, group_chunk) -> None:
@@ -202,7 +205,7 @@ class AlignedChunks:
         self.groups = "".join(parts)
         ends = np.cumsum([len(part) for part in parts])
         last = np.searchsorted(group_chunk[place // 2], np.arange(self.count), side="right")
-        self.group_text = _starts(np.diff(np.concatenate([[0], np.append(0, ends)[last]])))
+        self.group_sizes = np.diff(np.append(0, ends)[last], prepend=0).astype(np.uint32)
 
 
 @functools.cache
@@ -210,12 +213,41 @@ def _id_words(n: int) -> list[list[str]]:
     return [[f"{i}{mark}" for i in range(n)] for mark in ",|;"]
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Compress 32-bit numbers, all first bytes first, then all second ones, and so on."""
+    return zstandard.compress(values.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view(np.uint32).ravel().astype(np.int64)
+
+
+class BlockChunks:
+    """The aligned chunks of a block, worked through in parts to save memory."""
+
+    def __init__(self, chunks: list[str], tokenizers: TokenizerPair):
+        parts = [AlignedChunks(chunks[start:start + PART_CHUNKS], tokenizers)
+                 for start in range(0, max(1, len(chunks)), PART_CHUNKS)]
+        self.count = len(chunks)
+        self.numbers = np.concatenate([part.numbers for part in parts])
+        self.links = _starts(np.concatenate([np.diff(part.links) for part in parts]))
+        self.times = np.concatenate([part.times for part in parts])
+        self.group_sizes = np.concatenate([part.group_sizes for part in parts])
+        self.groups = "".join(part.groups for part in parts)
+        pairs, place = np.unique(np.concatenate([part.a << 32 | part.b for part in parts]), return_inverse=True)
+        self.a, self.b = (pairs >> 32).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.int32)
+        first = _starts([len(part.a) for part in parts])
+        self.pairs = np.concatenate([place[part.pairs + start].astype(np.uint32)
+                                     for part, start in zip(parts, first)])
+
+
 def _block(block: int, doc_ids: list, texts: list[str | None], tokenizers: TokenizerPair) -> dict:
     """Align the texts of one block, in which every distinct chunk is encoded once."""
     known: dict[str, int] = defaultdict(count().__next__)
     codes = [np.fromiter(map(known.__getitem__, CHUNK.findall(" " + text)), np.uint32) if text
              else np.zeros(0, np.uint32) for text in texts]
-    chunks = AlignedChunks(list(known), tokenizers)
+    chunks = BlockChunks(list(known), tokenizers)
     docs = np.zeros(len(chunks.a), np.int32)
     pair_seen = np.zeros(len(chunks.a), np.int64)
     code_seen = np.zeros(chunks.count, np.int64)
@@ -227,15 +259,15 @@ def _block(block: int, doc_ids: list, texts: list[str | None], tokenizers: Token
         docs[_distinct(chunks.pairs[_ranges(chunks.links[own], sizes[own])], pair_seen)] += 1
     return {
         "block": block, "doc_ids": doc_ids,
-        "doc_chunks": np.array([len(c) for c in codes], np.uint32).tobytes(),
-        "codes": np.concatenate(codes).tobytes(),
-        "chunk_numbers": chunks.numbers.astype(np.uint32).T.tobytes(),
-        "chunk_links": sizes.astype(np.uint32).tobytes(),
-        "link_pairs": chunks.pairs.astype(np.uint32).tobytes(),
-        "link_times": chunks.times.astype(np.uint32).tobytes(),
-        "chunk_groups": np.diff(chunks.group_text).astype(np.uint32).tobytes(),
-        "groups": chunks.groups.encode(),
-        "a": chunks.a.astype(np.int32), "b": chunks.b.astype(np.int32), "docs": docs}
+        "doc_chunks": _pack(np.array([len(c) for c in codes])),
+        "codes": _pack(np.concatenate(codes)),
+        "chunk_numbers": _pack(chunks.numbers.T.ravel()),
+        "chunk_links": _pack(sizes),
+        "link_pairs": _pack(chunks.pairs),
+        "link_times": _pack(chunks.times),
+        "chunk_groups": _pack(chunks.group_sizes),
+        "groups": zstandard.compress(chunks.groups.encode()),
+        "a": chunks.a, "b": chunks.b, "docs": docs}
 
 
 def _distinct(values: np.ndarray, seen: np.ndarray) -> np.ndarray:
@@ -250,7 +282,7 @@ def _finish(block: pa.Table, counts: pa.Table) -> pa.Table:
     row = {name: block.column(name)[0].as_py() for name in block.column_names if name != "doc_ids"}
 
     def read(name: str) -> np.ndarray:
-        return np.frombuffer(row[name], np.uint32).astype(np.int64)
+        return _unpack(row[name])
 
     at = counts.column("pair").to_numpy()
     total, best = np.zeros((2, len(at)), np.int64)
@@ -265,7 +297,7 @@ def _finish(block: pa.Table, counts: pa.Table) -> pa.Table:
     doc_at = _starts(read("doc_chunks"))
     usable = np.diff(_starts(1 - valid[codes])[doc_at]) == 0
     columns = [np.diff(_starts(of[codes])[doc_at]) * usable for of in per_chunk]
-    text, text_at = row["groups"].decode(), _starts(read("chunk_groups")).tolist()
+    text, text_at = zstandard.decompress(row["groups"]).decode(), _starts(read("chunk_groups")).tolist()
     texts = [text[i:j] for i, j in zip(text_at, text_at[1:])]
     groups = ["".join(map(texts.__getitem__, codes[i:j].tolist()))[:-1] if ok else ""
               for i, j, ok in zip(doc_at, doc_at[1:], usable)]
