@@ -1,31 +1,29 @@
 """Runnable jobs: each function takes (spark, folder of input tables) and returns a
-DataFrame.  Jobs whose purpose includes publishing results (tables, CSV or JSON
-reports) write them under a fresh folder of the shared checkpoint root."""
+DataFrame.  Jobs whose purpose includes publishing results (tables, CSV or JSON reports)
+write them to a store of their own for these inputs, below the shared checkpoint root."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quartet.session import job_folder
-from quartet.sources.tables import read_table, write_csv, write_json, write_table
+from quartet.sources.store import job_store
+from quartet.sources.tables import read_table
 
 
 def tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, base, n) for n in names]
 
 
-def publish_table(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` as a table under a fresh job folder and return what was written."""
-    return write_table(df, f"{job_folder(spark, job)}/{job}", spark=spark)
+def publish_table(spark: SparkSession, base: str, df: DataFrame, job: str) -> DataFrame:
+    """Publish ``df`` as the table of ``job`` and return what was written."""
+    return job_store(spark, job, base).publish({job: df})[job]
 
 
-def publish_csv(spark: SparkSession, df: DataFrame, job: str,
-                order_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a CSV report with header and return ``df``."""
-    write_csv(df, f"{job_folder(spark, job)}/{job}.csv", order_by)
-    return df
-
+def publish_report(spark: SparkSession, base: str, df: DataFrame, job: str, kind: str = "csv") -> DataFrame:
+    """Publish a small report as CSV with header, or as JSON, and return its rows.
 
-def publish_json(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
-    write_json(df, f"{job_folder(spark, job)}/{job}.json")
+    The rows are kept, so that returning them does not compute them again.
+    """
+    df = df.persist()
+    job_store(spark, job, base).publish({job: df}, formats={job: kind})
     return df

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quartet.jobs import publish_table, tables
 from quartet.plans import energy as E
-from quartet.session import job_folder
 from quartet.sources import landed
-from quartet.sources.tables import write_csv, write_table
+from quartet.sources.store import Store, job_store
 
 LANDED = ("series_chunks", "chunk_index", "metric_catalog")
 
@@ -37,13 +37,16 @@ def stitch_metric_series(spark: SparkSession, base: str) -> DataFrame:
     return landed.stitch_metric_series(chunks, index)
 
 
+def series_gap_report(spark: SparkSession, base: str) -> DataFrame:
+    """The hours that each published series lacks, to be fetched again."""
+    return landed.series_gaps(*tables(spark, base, "series_chunks", "chunk_index"))
+
+
 def _extract(spark, base, category) -> DataFrame:
-    chunks, index, catalog = _landed(spark, base)
-    raw = E.extract_raw(chunks, index, catalog, category)
-    folder = job_folder(spark, f"extract_raw_{category}")
-    out = write_table(raw, f"{folder}/raw_{category}", spark=spark)
-    write_csv(out, f"{folder}/market_{category}_hour.csv", order_by=["region", "timestamp_utc"])
-    return out
+    raw, export = f"raw_{category}", f"market_{category}_hour"
+    return job_store(spark, f"extract_{raw}", base).publish(
+        {raw: _raw(spark, base, category),
+         export: lambda t: t[raw].orderBy("region", "timestamp_utc")}, formats={export: "csv"})[raw]
 
 
 def extract_raw_generation(spark: SparkSession, base: str) -> DataFrame:
@@ -80,16 +83,19 @@ def energy_hourly(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_energy_mix(spark: SparkSession, base: str) -> DataFrame:
-    return publish_table(spark, E.daily_energy_mix(_hourly(spark, base)), "daily_energy_mix")
+    """Publish the daily mart together with the outcome of its data tests."""
+    return job_store(spark, "daily_energy_mix", base).publish(
+        {"daily_energy_mix": E.daily_energy_mix(_hourly(spark, base)),
+         "data_tests": E.data_tests})["daily_energy_mix"]
 
 
 def price_by_hour_of_day(spark: SparkSession, base: str) -> DataFrame:
-    return publish_table(spark, E.price_by_hour_of_day(_hourly(spark, base)),
+    return publish_table(spark, base, E.price_by_hour_of_day(_hourly(spark, base)),
                          "price_by_hour_of_day")
 
 
 def negative_price_events(spark: SparkSession, base: str) -> DataFrame:
-    written = publish_table(spark, E.negative_price_events(_hourly(spark, base)),
+    written = publish_table(spark, base, E.negative_price_events(_hourly(spark, base)),
                             "negative_price_events")
     return written.orderBy("region", "timestamp_local", "timestamp_utc")
 
@@ -134,26 +140,37 @@ def query_marts(spark: SparkSession, base: str, sql: str = DEFAULT_MART_SQL) ->
     return E.query_marts(spark, sql, marts)
 
 
+def _warehouse(spark: SparkSession, base: str) -> Store:
+    return job_store(spark, "energy_warehouse", base)
+
+
 def energy_warehouse_build(spark: SparkSession, base: str) -> DataFrame:
+    return E.build_warehouse(_warehouse(spark, base), *_landed(spark, base))
+
+
+def refresh_energy_marts(spark: SparkSession, base: str,
+                         cutoff: str = "2026-01-07 00:00:00") -> DataFrame:
+    """Build the warehouse from the chunks fetched before ``cutoff`` (UTC), let the others
+    arrive, refresh the stored tables and report the days that were revised."""
     chunks, index, catalog = _landed(spark, base)
-    return E.build_warehouse(spark, chunks, index, catalog,
-                             job_folder(spark, "energy_warehouse_build"))
+    store = _warehouse(spark, base)
+    E.build_warehouse(store, chunks.where(F.col("fetched_at") < F.lit(cutoff).cast("timestamp_ntz")), index, catalog)
+    return E.refresh_warehouse(store, chunks, index, catalog)
 
 
 # ----------------------------------------------------------- landed CSV files
 
 def load_landed_csv(spark: SparkSession, base: str) -> DataFrame:
     (lines,) = tables(spark, base, "landed_csv")
-    folder = job_folder(spark, "load_landed_csv")
+    names = {"generation": E.SOURCES, "consumption": [E.LOAD], "price": [E.PRICE]}
     # Lines are split and typed once; the rejects, the three raw tables and the
     # long rows are all read from that written table.
-    parsed = write_table(landed.parse_landed_csv(lines), f"{folder}/parsed", spark=spark)
-    write_table(landed.rejected_lines(parsed, with_reason=True), f"{folder}/rejects", spark=spark)
-    names = {"generation": E.SOURCES, "consumption": [E.LOAD], "price": [E.PRICE]}
-    for category, cols in names.items():
-        write_table(landed.typed_from_parsed(parsed, category, cols), f"{folder}/raw_{category}",
-                    spark=spark)
-    return landed.long_rows(parsed)
+    done = job_store(spark, "load_landed_csv", base).publish(
+        {"parsed": landed.parse_landed_csv(lines),
+         "rejects": lambda t: landed.rejected_lines(t["parsed"], with_reason=True)}
+        | {f"raw_{category}": lambda t, category=category: landed.typed_from_parsed(
+            t["parsed"], category, names[category]) for category in names})
+    return landed.long_rows(done["parsed"])
 
 
 def csv_load_rejects(spark: SparkSession, base: str) -> DataFrame:

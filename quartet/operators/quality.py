@@ -66,3 +66,20 @@ def constraint_report(df: DataFrame, key: str, max_lengths: dict[str, int]) -> D
                       F.col(f"len_{i}").cast("long").alias("violations"))
              for i, (c, n) in enumerate(max_lengths.items())]
     return scan.crossJoin(dup).select(F.inline(F.array(*rows)))
+
+
+def row_digest(df: DataFrame) -> tuple:
+    """Count and digest of all rows: equal for equal rows, equally often, in any order."""
+    row = F.struct(*[F.struct(F.col(f"`{name}`").isNull(), F.col(f"`{name}`")) for name in df.columns])
+    sums = [F.sum(F.xxhash64(F.lit(seed), row).cast("decimal(38,0)")) for seed in (1, 2)]
+    return tuple(df.agg(F.count("*"), *sums).first())
+
+
+def require_same_rows(found: DataFrame, expected: DataFrame, what: str) -> None:
+    """Fail unless both tables hold equal rows, equally often, with the same types."""
+    types = [[(f.name, f.dataType) for f in df.schema.fields] for df in (found, expected)]
+    if types[0] != types[1]:
+        raise ValueError(f"{what}: columns or types differ")
+    counts = row_digest(found), row_digest(expected)
+    if counts[0] != counts[1]:
+        raise ValueError(f"{what}: {counts[0][0]} rows found, {counts[1][0]} expected, or their values differ")

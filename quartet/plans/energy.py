@@ -15,14 +15,16 @@ Two ways to run it:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartet.functions.expressions import (
     null_safe_sum, safe_ratio, season, to_local)
 from quartet.operators.quality import not_null_failures, unique_failures
 from quartet.sources import landed
-from quartet.sources.tables import write_csv, write_table
+from quartet.sources.store import Store
 
 SOURCES = ["wind_onshore_mw", "photovoltaik_mw", "erdgas_mw", "kernenergie_mw",
            "steinkohle_mw", "braunkohle_mw", "biomasse_mw", "wasserkraft_mw"]
@@ -270,6 +272,7 @@ def query_marts(spark: SparkSession, sql: str, marts: dict[str, DataFrame]) -> D
 def data_tests(models: dict[str, DataFrame]) -> DataFrame:
     """The 18 declared checks: not-null counts and repeated keys within a region.
 
+    Only models that are present in ``models`` are checked.
     Each model is scanned once for all of its not-null checks; each unique check
     is one aggregation on (region, key).
     """
@@ -284,6 +287,8 @@ def data_tests(models: dict[str, DataFrame]) -> DataFrame:
     ]
     parts = []
     for model, not_null, unique in spec:
+        if model not in models:
+            continue
         df = models[model]
         parts.append(not_null_failures(df, not_null).select(
             F.lit(model).alias("model"), F.lit("not_null").alias("test"),
@@ -309,39 +314,121 @@ def with_marts(models: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 # --------------------------------------------------------------- whole build
 
-def build_warehouse(spark: SparkSession, chunks: DataFrame, index: DataFrame,
-                    catalog: DataFrame, out_dir: str, database: str | None = None) -> DataFrame:
-    """Whole energy job: raw tables, staging, hourly, marts and data tests.
+#: The months (of local time) by which stored tables are cut into parts.
+MONTH = "month"
+EVERY_METRIC = [i for ids in landed.CATEGORY_IDS.values() for i in ids]
+BY_MONTH = ["aligned_metrics", "raw_generation", "raw_consumption", "raw_price", "stg_generation",
+            "stg_consumption", "stg_price", "int_energy_hourly", "daily_energy_mix",
+            "negative_price_events"]
+
+
+def _local_day(df: DataFrame) -> Column:
+    return F.col("report_date") if "report_date" in df.columns else F.to_date(to_local("timestamp_utc"))
+
+
+def _with_month(df: DataFrame) -> DataFrame:
+    return df.withColumn(MONTH, F.date_format(_local_day(df), "yyyy-MM"))
+
 
-    Every layer is written with overwrite into its own folder of ``out_dir`` and
-    the next layer reads what was written, so lineage stays short and a run that
-    stops part way is simply started again: each write replaces its folder whole,
-    and a finished rerun leaves exactly what one uninterrupted run leaves.
+def _stored_by_month(aligned: DataFrame) -> dict[str, DataFrame | Callable]:
+    """The tables that are stored by month: the aligned metrics, and what follows from them."""
+    categories = {"generation": SOURCES, "consumption": [LOAD], "price": [PRICE]}
+    stages = {"generation": stage_generation, "consumption": stage_consumption, "price": stage_price}
+    tables = {"aligned_metrics": lambda t: aligned}
+    tables |= {f"raw_{kind}": lambda t, kind=kind, columns=columns: t["aligned_metrics"].where(
+        f"has_{kind}").select("region", "timestamp_utc", *columns) for kind, columns in categories.items()}
+    tables |= {f"stg_{kind}": lambda t, kind=kind: stages[kind](t[f"raw_{kind}"]) for kind in stages}
+    tables |= {
+        "int_energy_hourly": lambda t: energy_hourly(*[t[f"stg_{kind}"] for kind in stages]),
+        "daily_energy_mix": lambda t: daily_energy_mix(t["int_energy_hourly"]),
+        "negative_price_events": lambda t: negative_price_events(t["int_energy_hourly"])}
+    return {name: lambda t, build=build: _with_month(build(t)) for name, build in tables.items()}
+
+
+def _used_chunks(chunks: DataFrame, index: DataFrame) -> DataFrame:
+    return landed.chosen_chunks(chunks, index, metric_ids=EVERY_METRIC).select(
+        "chunk_id", "metric_id", "region", "chunk_ts")
+
+
+def build_warehouse(store: Store, chunks: DataFrame, index: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Whole energy job: raw tables, staging, hourly model, marts and data tests.
+
+    Each table is written once and read by the next.  All become current together under
+    their fixed names, so a run that stops part way changes nothing that is read, and the
+    next run starts afresh.  Returns the data tests.
+    """
+    tables = _stored_by_month(all_metrics_wide(chunks, index, catalog))
+    exports = {f"market_{kind}_hour": lambda t, kind=kind: t[f"raw_{kind}"].drop(MONTH).orderBy("region", "timestamp_utc")
+               for kind in landed.CATEGORY_IDS}
+    done = store.publish(
+        tables | exports | {
+            "price_by_hour_of_day": lambda t: price_by_hour_of_day(t["int_energy_hourly"]),
+            "used_chunks": _used_chunks(chunks, index), "data_tests": data_tests},
+        formats=dict.fromkeys(exports, "csv"), parts=dict.fromkeys(BY_MONTH, MONTH))
+    return done["data_tests"]
+
+
+def refresh_warehouse(store: Store, chunks: DataFrame, index: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Bring the stored tables up to date with chunks that were fetched since.
+
+    A chunk counts as changed when another fetch of it is now the latest.  Series are only
+    stitched again for the local days of a region that a changed chunk touches, before or
+    after; the tables are then derived again for the months of these days, put in place of
+    the stored months together, and tested.  Without changed chunks nothing is written.
+
+    Returns one row per region and day with revised hours: ``revised_hours``, and
+    ``renewable_share`` and ``avg_price`` ``_before`` and ``_after``.
     """
-    def path(name: str) -> str:
-        return f"{out_dir.rstrip('/')}/{name}"
-
-    def tname(name: str) -> str | None:
-        return f"{database}.{name}" if database else None
-
-    raws = {}
-    for category in ("generation", "consumption", "price"):
-        raw = extract_raw(chunks, index, catalog, category)
-        raws[category] = write_table(raw, path(f"raw_{category}"), tname(f"raw_{category}"), spark)
-        write_csv(raws[category], path(f"csv/market_{category}_hour"),
-                  order_by=["region", "timestamp_utc"])
-    gen = write_table(stage_generation(raws["generation"]), path("stg_generation"),
-                      tname("stg_generation"), spark)
-    cons = write_table(stage_consumption(raws["consumption"]), path("stg_consumption"),
-                       tname("stg_consumption"), spark)
-    price = write_table(stage_price(raws["price"]), path("stg_price"), tname("stg_price"), spark)
-    hourly = write_table(energy_hourly(gen, cons, price), path("int_energy_hourly"),
-                         tname("int_energy_hourly"), spark)
-    models = {"stg_generation": gen, "stg_consumption": cons, "stg_price": price,
-              "int_energy_hourly": hourly}
-    for name, build in (("daily_energy_mix", daily_energy_mix),
-                        ("price_by_hour_of_day", price_by_hour_of_day),
-                        ("negative_price_events", negative_price_events)):
-        models[name] = write_table(build(hourly), path(name), tname(name), spark)
-    tests = write_table(data_tests(models), path("data_tests"), tname("data_tests"), spark)
-    return tests
+    key = ["metric_id", "region", "chunk_ts"]
+    now = _used_chunks(chunks, index).persist()
+    changed = store.table("used_chunks").withColumnRenamed("chunk_id", "old").join(now, key, "full").where(
+        ~F.col("old").eqNullSafe(F.col("chunk_id"))).select(F.explode(F.array("old", "chunk_id")).alias("chunk_id"))
+    hours = landed.explode_series(chunks.join(changed, "chunk_id", "left_semi"), ["region"])
+    days = hours.select("region", F.to_date(to_local("timestamp_utc")).alias("day")).distinct().persist()
+    months = [row[0] for row in days.select(F.date_format("day", "yyyy-MM")).distinct().collect()]
+    before = {name: store.table(name, months.__contains__) for name in ("int_energy_hourly", "daily_energy_mix")}
+    if not months:
+        return _revisions(before, before)
+    latest = chunks.join(now, "chunk_id", "left_semi")
+    aligned = all_metrics_wide(_chunks_of_days(latest, days), index, catalog)
+    stored = store.table("aligned_metrics", months.__contains__)
+    aligned = _on_days(stored, days, "left_anti").unionByName(_on_days(aligned, days, "left_semi"))
+    others = store.table("int_energy_hourly", lambda month: month not in months)
+    after = store.publish(
+        _stored_by_month(aligned) | {"used_chunks": now, "price_by_hour_of_day": lambda t: price_by_hour_of_day(
+            others.unionByName(t["int_energy_hourly"].drop(MONTH)))},
+        parts=dict.fromkeys(BY_MONTH, MONTH), replaced=dict.fromkeys(BY_MONTH, months))
+    store.publish({"data_tests": data_tests(
+        {name: store.table(name) for name in [*BY_MONTH[4:], "price_by_hour_of_day"]})})
+    return _revisions(before, after)
+
+
+def _on_days(rows: DataFrame, days: DataFrame, how: str) -> DataFrame:
+    return rows.withColumn("day", _local_day(rows)).join(days, ["region", "day"], how).drop("day")
+
+
+def _chunks_of_days(chunks: DataFrame, days: DataFrame) -> DataFrame:
+    """Chunks of the regions and the span of time in which ``days`` lie."""
+    span = days.agg(*[F.unix_seconds(pick("day").cast("timestamp")) for pick in (F.min, F.max)]).first()
+    day_ms = 86_400_000
+    start, end = 1000 * span[0] - 2 * day_ms, 1000 * span[1] + 3 * day_ms
+    return chunks.join(days.select("region").distinct(), "region", "left_semi").where(
+        F.exists("series", lambda pair: F.try_element_at(pair, F.lit(1)).between(start, end)))
+
+
+def _revisions(old: dict, new: dict) -> DataFrame:
+    """Days with hours that differ between two states of the stored tables."""
+    values = [*SOURCES, "total_load_mw", PRICE]
+    sides = [tables["int_energy_hourly"].select(
+        "region", "timestamp_utc", F.struct(*values).alias(side))
+        for side, tables in (("before", old), ("after", new))]
+    revised = sides[0].join(sides[1], ["region", "timestamp_utc"], "full").where(
+        ~F.col("before").eqNullSafe(F.col("after")))
+    days = revised.groupBy("region", F.to_date(to_local("timestamp_utc")).alias("report_date")).agg(
+        F.count("*").alias("revised_hours"))
+    for side, tables in (("before", old), ("after", new)):
+        days = days.join(tables["daily_energy_mix"].select(
+            "region", "report_date", F.col("renewable_share").alias(f"renewable_share_{side}"),
+            F.col("avg_price_eur_mwh").alias(f"avg_price_{side}")), ["region", "report_date"], "left")
+    return days.select("region", "report_date", "revised_hours", "renewable_share_before",
+                       "renewable_share_after", "avg_price_before", "avg_price_after")

@@ -20,6 +20,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from quartet.functions.expressions import (
     clip, nan_to_null, parse_measurement_time, round_half_even)
+from quartet.sources.csv_lines import column_types, typed_columns
 from quartet.operators.stats import (
     column_modes, exact_percentiles, grouped_exact_median, pairwise_pearson, pearson,
     welch_ttest)
@@ -33,6 +34,22 @@ CAPPED = ["throughput_mbps", "latency_ms", "data_usage_gb", "download_speed_mbps
 ANOMALY_COLS = ["latency_ms", "packet_loss_percent", "call_drop_rate", "throughput_mbps"]
 
 
+TEXTS = ["record_id", "date", "region", "network_type", "operator", "country",
+         "weather_condition", "device_type"]
+#: Texts that stand for a missing value in the exports.
+NULL_TEXTS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan"]
+
+
+def read_exports(lines: DataFrame) -> DataFrame:
+    """Every line of the CSV exports as a typed measurement, with ``reason`` where it is bad."""
+    return typed_columns(lines, TEXTS, MEASURES, NULL_TEXTS)
+
+
+def export_column_types(lines: DataFrame) -> DataFrame:
+    """The type that each column of each CSV export would need."""
+    return column_types(lines, NULL_TEXTS)
+
+
 def numeric_columns(df: DataFrame) -> list[str]:
     """Numeric columns present in the frame (booleans are not numeric)."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
@@ -190,6 +207,11 @@ def clean_telemetry(raw: DataFrame, with_forest: bool = False, seed: int = 42) -
     return df
 
 
+def cleaned_measurements(raw: DataFrame, seed: int = 42) -> DataFrame:
+    """The cleaned table with both anomaly flags, in the column order of its exports."""
+    return clean_telemetry(raw, with_forest=True, seed=seed).drop("anomaly_score")
+
+
 CORRELATION_COLUMNS = (MEASURES + ["year", "month", "hour", "signal_quality", "efficiency_score"]
                        + [f"{c}_capped" for c in CAPPED])
 
@@ -287,6 +309,22 @@ def top_efficiency_records(df: DataFrame, k: int = 10) -> DataFrame:
                   "network_availability_percent", "call_drop_rate", "efficiency_score"])
 
 
+#: The reports that read the cleaned table, by the name of their output.
+REPORTS = {
+    "signal_by_region_network": signal_by_region_network,
+    "throughput_by_operator": throughput_by_operator,
+    "top_countries_by_usage": top_countries_by_usage,
+    "latency_by_network": latency_by_network,
+    "latency_welch_ttest": latency_welch_ttest,
+    "usage_by_hour": usage_by_hour,
+    "call_drop_by_region": call_drop_by_region,
+    "throughput_by_weather": throughput_by_weather,
+    "usage_by_device": usage_by_device,
+    "signal_throughput_corr": signal_throughput_corr,
+    "top_efficiency_records": top_efficiency_records,
+}
+
+
 def approx_latency_quantiles(df: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Sketch-based quartiles per (country, network type) for large volumes.
 

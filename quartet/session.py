@@ -50,10 +50,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def output_folder(spark: SparkSession, job: str, name: str) -> str:
+    """The output folder ``name`` of ``job`` under the shared root."""
+    return _join(checkpoint_root(spark), "quartet-output", job, name)
+
+
 def job_folder(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job`` under the shared root."""
-    root = checkpoint_root(spark)
-    return _join(root, "quartet-output", job, uuid.uuid4().hex[:12])
+    return output_folder(spark, job, uuid.uuid4().hex[:12])
 
 
 def _join(root: str, *parts: str) -> str:

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartet.functions.expressions import from_epoch_ms
+from quartet.sources.csv_lines import DECIMAL, read_headers, split_fields, with_headers
 
 # Publisher metric ids per category, in the column order of the raw tables.
 GENERATION_IDS = [4067, 4068, 4071, 1224, 4069, 1223, 4066, 1226]
@@ -141,6 +142,35 @@ def stitch_metric_series(chunks: DataFrame, index: DataFrame, date_from: str = D
             .agg(F.min_by("value", _first_in_chunk_order()).alias("value")))
 
 
+def series_gaps(chunks: DataFrame, index: DataFrame, date_from: str = DEFAULT_FROM,
+                date_to: str = DEFAULT_TO) -> DataFrame:
+    """Unbroken runs of hours that listed hourly series lack between two hours, both included.
+
+    An hour is missing when the stitched series has no row at exactly that time, or a null
+    value; ``null_hours`` counts the latter.  Runs are read off neighbouring hours that are
+    present, so no grid of all hours is built; each series gets one such hour just outside
+    either border.  A series that never landed is one run.
+    """
+    hour = F.expr("INTERVAL 1 HOUR")
+    start, end = (F.lit(at).cast("timestamp_ntz") for at in (date_from, date_to))
+    series = index.where("resolution = 'hour'").select("metric_id", "region").distinct()
+    rows = stitch_metric_series(chunks, index, date_from, date_to).where(
+        F.col("timestamp_utc").between(start, end)
+        & (F.date_trunc("hour", "timestamp_utc") == F.col("timestamp_utc")))
+    borders = series.select("*", F.explode(F.array(start - hour, end + hour)).alias("at"), F.lit(True).alias("present"))
+    hours = borders.unionByName(rows.select(
+        "metric_id", "region", F.col("timestamp_utc").alias("at"), F.col("value").isNotNull().alias("present")))
+    one_series = Window.partitionBy("metric_id", "region")
+    runs = (hours.withColumn("run", F.count_if("present").over(one_series.orderBy("at")))
+            .groupBy("metric_id", "region", "run")
+            .agg(F.min("at").alias("at"), F.count_if(~F.col("present")).alias("null_hours"))
+            .withColumn("next", F.lead("at").over(one_series.orderBy("run"))))
+    length = F.timestamp_diff("HOUR", "at", "next") - 1
+    return runs.where(length > 0).select(
+        "metric_id", "region", (F.col("at") + hour).alias("gap_start"), (F.col("next") - hour).alias("gap_end"),
+        length.alias("hours"), "null_hours")
+
+
 def wide_series(chunks: DataFrame, index: DataFrame, ids: list[int], names: list[str],
                 date_from: str = DEFAULT_FROM, date_to: str = DEFAULT_TO,
                 presence: dict[str, list[int]] | None = None) -> DataFrame:
@@ -163,17 +193,10 @@ def wide_series(chunks: DataFrame, index: DataFrame, ids: list[int], names: list
 # ---------------------------------------------------------------------------
 # The extractor's CSV files, landed as (file_name, line_no, line) text rows.
 
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\+00:00)?$"
-_DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 NULL_TOKENS = ["", "NULL", "null"]
 
 
-def _unquote(x: Column) -> Column:
-    return F.when(x.rlike(r'^".*"$'), F.regexp_replace(F.substring(x, 2, 1 << 30), r'"$', "")
-                  ).otherwise(x)
-
-
 def parse_landed_csv(lines: DataFrame) -> DataFrame:
     """Parse every data line against its file's header.
 
@@ -181,18 +204,13 @@ def parse_landed_csv(lines: DataFrame) -> DataFrame:
     (the parsed UTC time), ``values`` (doubles, null for null tokens) and
     ``reason`` (null for an accepted line, else why the line is rejected).
     """
-    header = (lines.where(F.col("line_no") == 1)
-              .select("file_name", F.split("line", ",").alias("header")))
-    data = lines.where(F.col("line_no") > 1)
-    fields = F.transform(F.split(F.col("line"), _SPLIT_OUTSIDE_QUOTES, -1), _unquote)
-    parsed = (data.join(header, "file_name", "left")
-              .withColumn("fields", fields))
+    parsed = with_headers(lines, read_headers(lines)).withColumn("fields", split_fields(F.col("line")))
     ts_text = F.try_element_at("fields", F.lit(1))
     ts = F.when(ts_text.rlike(_TIMESTAMP_TEXT),
                 F.substring(ts_text, 1, 19).try_cast("timestamp_ntz"))
     raw_values = F.slice("fields", 2, 1 << 20)
     values = F.transform(raw_values, lambda v: F.when(~v.isin(NULL_TOKENS), v.try_cast("double")))
-    bad_value = F.exists(raw_values, lambda v: ~v.isin(NULL_TOKENS) & ~v.rlike(_DECIMAL_TEXT))
+    bad_value = F.exists(raw_values, lambda v: ~v.isin(NULL_TOKENS) & ~v.rlike(DECIMAL))
     reason = (F.when(F.col("header").isNull(), "no header")
               .when(F.size("fields") != F.size("header"), "field count")
               .when(ts.isNull(), "timestamp")
