@@ -184,6 +184,11 @@ def top_efficiency_records(spark: SparkSession, base: str) -> DataFrame:
     return publish_report(spark, base, T.top_efficiency_records(df), "top_efficiency_records")
 
 
+def capacity_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly data usage per region for the last quarter of 2025, from the months before."""
+    return T.capacity_forecast(T.impute_measurements(_raw(spark, base)).where("year <= 2025"))
+
+
 def approx_latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return T.approx_latency_quantiles(_scored(spark, base))
 

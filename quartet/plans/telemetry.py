@@ -325,6 +325,33 @@ REPORTS = {
 }
 
 
+def capacity_forecast(imputed: DataFrame, first: str = "2024-01-01", until: str = "2025-10-01",
+                      months: int = 3) -> DataFrame:
+    """Data usage per region for the ``months`` months from ``until``, beside what came.
+
+    A region's mean month since ``first`` sets the level.  The season is shared by all
+    regions, since each alone has seen the forecast months only once: it is a calendar
+    month's part of the usage of the year before, against an even year.  Rows from
+    ``until`` on are not used for the forecast.
+    """
+    month = F.trunc("date", "month")
+    usage = imputed.where(F.col("date") >= F.lit(first)).groupBy("region", month.alias("month")).agg(
+        F.sum("data_usage_gb").alias("usage"))
+    past = usage.where(F.col("month") < F.lit(until))
+    seen = F.months_between(F.lit(until), F.lit(first))
+    level = past.groupBy("region").agg((F.sum("usage") / seen).alias("level"))
+    year = past.where(F.col("month") >= F.add_months(F.lit(until).cast("date"), -12))
+    ahead = F.sequence(F.lit(until).cast("date"), F.add_months(F.lit(until).cast("date"), months - 1),
+                       F.expr("INTERVAL 1 MONTH"))
+    season = year.groupBy(F.add_months("month", 12).alias("month")).agg(F.sum("usage").alias("part")).join(
+        F.broadcast(year.agg((F.sum("usage") / 12).alias("even"))))
+    forecast = level.select("region", "level", F.explode(ahead).alias("month")).join(season, "month", "left")
+    return forecast.join(usage, ["region", "month"], "left").select(
+        "region", "month", F.coalesce("usage", F.lit(0.0)).alias("actual_usage_gb"),
+        F.greatest(F.lit(0.0), F.col("level") * F.coalesce(F.try_divide("part", "even"), F.lit(1.0))).alias(
+            "forecast_usage_gb"))
+
+
 def approx_latency_quantiles(df: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Sketch-based quartiles per (country, network type) for large volumes.
 

@@ -16,6 +16,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -81,10 +82,23 @@ class Store:
                 entries.append((name, None, None, kind, schema))
             entries += [(name, value, f"{path}/{part}={value}" if value in written else None, kind, schema)
                         for value in sorted(written.union(replaced.get(name, [])))]
+        self._record(entries)
+        return done
+
+    def _record(self, entries: list[tuple]) -> None:
         last = self.log().agg(F.max("number")).first()[0] or 0
         self.spark.createDataFrame([(last + 1, *entry) for entry in entries], LOG_SCHEMA).coalesce(
             1).write.mode("append").parquet(f"{self.folder}/log")
-        return done
+
+    def publish_model(self, name: str, model: PipelineModel) -> None:
+        """Save a fitted model under a fixed name, where later sessions find it."""
+        path = f"{self.folder}/{uuid.uuid4().hex}/{name}"
+        model.write().save(path)
+        self._record([(name, None, path, "model", None)])
+
+    def model(self, name: str) -> PipelineModel:
+        """The model last saved under ``name``."""
+        return PipelineModel.load(self.paths(name)[0])
 
     def paths(self, name: str) -> list[str]:
         """The folders that hold the current rows of a table."""
