@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartet.session import job_folder
@@ -43,6 +46,21 @@ def written(df: DataFrame, step: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def small_arrow_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Send Python tasks that are started inside fewer rows at once.
+
+    A batch is held by both sides, so batches of whole texts cost an executor much memory.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def split_by_ids(docs: DataFrame, ids: DataFrame,
                  max_bits: int = MAX_ID_BITS) -> tuple[DataFrame, DataFrame]:
     """Documents that may have one of ``ids``, and those that certainly have none.
