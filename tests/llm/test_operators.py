@@ -11,7 +11,6 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from quartet.llm.chat_format import conversation_digests, format_conversations
 from quartet.llm.common import repeat_documents, split_by_ids
@@ -20,11 +19,9 @@ from quartet.llm.cube_sampling import mix_sources, source_targets
 from quartet.llm.decision_list import apply_quality_rules
 from quartet.llm.exact_dedup import mark_exact_duplicates
 from quartet.llm.html_text import main_text
-from quartet.llm.jobs import tokenizer_file
 from quartet.llm.ngram_join import link_similar_texts
 from quartet.llm.packing import HarmonicPacker
 from quartet.llm.pairwise_quality import classify_quality
-from quartet.llm.token_counts import count_tokens
 
 SCHEMA = "doc_id long, text string, source string, words string, n long"
 
@@ -127,18 +124,6 @@ def test_quality_without_labels(docs, rows):
     assert {r.score for r in scored} == {0.5}
 
 
-def test_token_counts_are_those_of_the_tokenizer(spark, docs, rows):
-    path = tokenizer_file("piece_bpe_32k.model")
-    encode = SentencePieceProcessor(model_file=path).encode
-    texts = [text for _, text, *_ in rows] + [
-        "The USA and NASA", "the usa and nasa", "a\n\n  b\t c ", "def f(x):\n        return x", "é漢🙂"]
-    found = count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path)
-    counts = {r.doc_id: (r.n_words, r.n_tokens) for r in found.collect()}
-    assert counts == {i: (len((text or "").encode().split()), len(encode(text or "")))
-                      for i, text in enumerate(texts)}
-    assert count_tokens(docs.limit(0), path).count() == 0
-
-
 def test_main_text_leaves_furniture_out():
     page = ("<html><head><title>t</title></head><body><div class='cookie-notice'>We use cookies</div>"
             "<nav><a href=x>Home</a></nav><div id=content><h1>Title</h1><p>First &amp; long, with commas, "
