@@ -8,20 +8,18 @@ election holding a large share of all ballots therefore costs one partial row pe
 task, not one task holding all its ballots.
 
 Kemeny-Young consensus is found from the m x m weights by a search over subsets of
-candidates.  Listing the score of every order is a separate report, for elections of at
-most eight candidates.
+candidates.  Listing the score of every order is a separate report.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartet.functions.expressions import (
@@ -29,12 +27,16 @@ from quartet.functions.expressions import (
 from quartet.operators.relational import consecutive_index, seeded_key
 from quartet.session import ship_package
 
-#: Elections up to this size have their orders listed and their pairs summed as columns.
+#: Elections up to this size have their pairs summed as columns.
 MAX_CANDIDATES = 8
 #: Largest election searched exactly: 20 candidates take about 200 MB in a task.
 MAX_EXACT = 20
 #: Subset sums that one search step holds at a time.
 SEARCH_CELLS = 1 << 22
+#: Orders that differ in this many last places only are listed together.
+LISTED_TOGETHER = 7
+#: Places of orders that one listing step holds at a time.
+LISTED_CELLS = 1 << 20
 SLOTS = [f"preference_{i}" for i in range(1, 9)]
 
 
@@ -231,92 +233,71 @@ def pairwise_preferences(summary: DataFrame) -> DataFrame:
             .where(F.col("a") != F.col("b")))
 
 
-MAX_PAIRS = MAX_CANDIDATES * (MAX_CANDIDATES - 1) // 2
-BLOCK = 5040  # permutations per work unit (7!)
-LEX_SPAN = 1 << 16  # above 8! = 40,320 lexicographic ranks
+def list_orders(weights: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One block of orders, with their scores, of each of some elections of equal size.
 
-
-_PERMUTATIONS: dict = {}
-
-
-def permutations(spark: SparkSession, max_m: int = MAX_CANDIDATES) -> DataFrame:
-    """Every permutation of 1..m for m = 1..max_m (46,233 rows for max_m = 8).
-
-    Columns: candidates, ordering, ``lex`` (its rank in lexicographic order),
-    ``block`` (lex // 5040, a work unit) and ``p1`` .. ``p28``: for each i < j
-    the 0-based index (ordering[i]-1) x m + (ordering[j]-1) into an election's
-    weight array, padded with m x m (a trailing zero weight).
-
-    The table follows from m alone and is bounded by m <= 8 (about 6 MB), so it is
-    generated once per session, kept in memory and broadcast.
+    ``weights`` is elections x m x m.  A block holds the orders that start alike and differ
+    in the last ``LISTED_TOGETHER`` places; blocks are numbered from 0 by their start.
     """
-    if max_m > MAX_CANDIDATES:
-        raise ValueError(f"at most {MAX_CANDIDATES} candidates")
-    key = (id(spark), max_m)
-    if key not in _PERMUTATIONS:
-        import pyarrow as pa
-        cols: dict[str, list] = {"candidates": [], "ordering": [], "lex": [], "block": []}
-        pair_cols = []
-        for m in range(1, max_m + 1):
-            orders = np.array(list(itertools.permutations(range(1, m + 1))),
-                              dtype=np.int32).reshape(-1, m)
-            n = orders.shape[0]
-            idx = [(i, j) for i in range(m) for j in range(i + 1, m)]
-            pairs = np.full((n, MAX_PAIRS), m * m, dtype=np.int32)
-            for k, (i, j) in enumerate(idx):
-                pairs[:, k] = (orders[:, i] - 1) * m + orders[:, j] - 1
-            cols["candidates"].append(np.full(n, m, dtype=np.int32))
-            cols["ordering"].extend(orders.tolist())
-            cols["lex"].append(np.arange(n, dtype=np.int64))
-            cols["block"].append((np.arange(n) // BLOCK).astype(np.int32))
-            pair_cols.append(pairs)
-        pairs = np.concatenate(pair_cols)
-        arrays = {"candidates": pa.array(np.concatenate(cols["candidates"])),
-                  "ordering": pa.array(cols["ordering"], type=pa.list_(pa.int32())),
-                  "lex": pa.array(np.concatenate(cols["lex"])),
-                  "block": pa.array(np.concatenate(cols["block"]))}
-        arrays.update({f"p{k + 1}": pa.array(pairs[:, k]) for k in range(MAX_PAIRS)})
-        table = spark.createDataFrame(pa.table(arrays)).persist(StorageLevel.MEMORY_AND_DISK)
-        _PERMUTATIONS[key] = table
-    return _PERMUTATIONS[key]
-
-
-def _scored_orders(summary: DataFrame) -> DataFrame:
-    """(election, permutation) rows with their score, spread over tasks in blocks
-    of at most 5,040 permutations so one election never loads a single task."""
-    spark = summary.sparkSession
-    summary = summary.where(F.col("candidates") <= MAX_CANDIDATES)
-    perms = F.broadcast(permutations(spark))
-    m = F.col("candidates")
-    units = summary.select(
-        "election_id", "candidates", "total_voters",
-        F.concat("weights", F.array(F.lit(0).cast("long"))).alias("w"),
-        F.explode(F.sequence(F.lit(0), ((_factorial(m) - 1) / BLOCK).cast("int")))
-        .alias("block"))
-    units = units.repartition("election_id", "block")
-    joined = units.join(perms, ["candidates", "block"])
-    score = reduce(lambda a, b: a + b,
-                   [F.col("w")[F.col(f"p{k + 1}")] for k in range(MAX_PAIRS)])
-    return joined.select("election_id", "candidates", "total_voters", "ordering", "lex",
-                         score.alias("score"))
-
-
-def _factorial(m: Column) -> Column:
-    fact = F.array(*[F.lit(math.factorial(k)) for k in range(MAX_CANDIDATES + 1)])
-    return F.element_at(fact, m + 1)
+    n, m, _ = weights.shape
+    last = min(m, LISTED_TOGETHER)
+    each = np.arange(n)
+    left, start = np.tile(np.arange(m), (n, 1)), np.empty((n, m - last), dtype=np.int64)
+    start_score = np.zeros(n, dtype=np.int64)
+    for place in range(m - last):
+        choice, block = np.divmod(block, math.factorial(m - 1 - place) // math.factorial(last))
+        chosen = start[:, place] = left[each, choice]
+        left = left[left != chosen[:, None]].reshape(n, -1)
+        start_score += weights[each[:, None], chosen[:, None], left].sum(axis=1)
+    ends = left[:, np.array(list(itertools.permutations(range(last))))]
+    scores = np.repeat(start_score[:, None], ends.shape[1], axis=1)
+    for i, j in itertools.combinations(range(last), 2):
+        scores += weights[each[:, None], ends[:, :, i], ends[:, :, j]]
+    starts = np.repeat(start[:, None], ends.shape[1], axis=1)
+    return np.concatenate([starts, ends], axis=2) + 1, scores
 
 
 def kemeny_order_scores(summary: DataFrame) -> DataFrame:
     """Every order of each election's candidates with its total pairwise agreement.
 
-    Elections of more than eight candidates have too many orders to list and are left
-    out; :func:`kemeny_consensus` covers them.
-
-    The score is a plain sum of 28 array lookups (padded with a zero weight), so
-    it stays in generated code.
+    An election of m candidates has m! rows.  They are listed in blocks of at most 5,040,
+    which are spread over all tasks.  Above 20 candidates the rows cannot be numbered, and
+    the job fails with a message.
     """
-    return _scored_orders(summary).select("election_id", "candidates", "total_voters",
-                                          "ordering", "score")
+    ship_package(summary.sparkSession)
+    m = F.col("candidates")
+    n_blocks = F.when(m > 20, F.raise_error(F.concat(
+        F.lit("too many orders to list in election "), F.col("election_id").cast("string"))).cast("long")
+    ).otherwise(F.ceil(F.factorial(m) / math.factorial(LISTED_TOGETHER)))
+    span = 10_000  # blocks are numbered in two steps, to keep the sequences short
+    blocks = (summary.select("election_id", "candidates", "total_voters", "weights",
+                             n_blocks.alias("n_blocks"))
+              .withColumn("first", F.explode(F.expr(f"sequence(0L, n_blocks - 1, {span}L)")))
+              .withColumn("block", F.explode(F.expr(
+                  f"sequence(first, least(first + {span}L, n_blocks) - 1)")))
+              .select("election_id", "candidates", "total_voters", "weights", "block")
+              .repartition("election_id", "block"))
+
+    def score(batches):
+        for batch in batches:
+            for m, same in batch.to_pandas().groupby("candidates"):
+                step = max(1, LISTED_CELLS // (m * math.factorial(min(m, LISTED_TOGETHER))))
+                for at in range(0, len(same), step):
+                    part = same.iloc[at:at + step]
+                    orders, scores = list_orders(np.stack(part["weights"]).reshape(-1, m, m),
+                                                 part["block"].to_numpy())
+                    rows = part.index.repeat(orders.shape[1])
+                    ends = np.arange(0, orders.size + 1, m, dtype=np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(part[name].loc[rows].to_numpy(), kind) for name, kind in (
+                            ("election_id", pa.int64()), ("candidates", pa.int32()),
+                            ("total_voters", pa.int64()))]
+                        + [pa.ListArray.from_arrays(ends, orders.ravel().astype(np.int32)),
+                           pa.array(scores.ravel())],
+                        ["election_id", "candidates", "total_voters", "ordering", "score"])
+
+    return blocks.mapInArrow(score, "election_id long, candidates int, total_voters long, "
+                                    "ordering array<int>, score long")
 
 
 def best_orders(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -64,6 +64,28 @@ def test_order_scores_cover_all_permutations(spark, data_root):
     assert counts == {e: factorial[m] for e, m in sizes.items()}
 
 
+def test_all_orders_of_elections_of_any_size(spark):
+    rng = random.Random(4)
+    elections = {1: 1, 2: 2, 3: 4, 4: 7, 5: 8, 6: 9}
+    ballots = [(100 * e + i, e, m, rng.randint(1, 9), rng.sample(range(1, m + 1), m))
+               for e, m in elections.items() for i in range(5)]
+    schema = "ballot_id long, election_id long, candidates int, voters long, ranking array<int>"
+    summary = V.election_summary(spark.createDataFrame(ballots, schema))
+    found = defaultdict(dict)
+    for batch in V.kemeny_order_scores(summary).toArrow().to_batches():
+        for e, order, score in zip(*(batch.column(c).to_pylist()
+                                     for c in ("election_id", "ordering", "score"))):
+            found[e][tuple(order)] = score
+    for e, m in elections.items():
+        weight = [[sum(b[3] for b in ballots if b[1] == e and b[4].index(x) < b[4].index(y))
+                   for y in range(1, m + 1)] for x in range(1, m + 1)]
+        assert found[e] == {order: sum(weight[x - 1][y - 1] for x, y in itertools.combinations(order, 2))
+                            for order in permutations(range(1, m + 1))}
+    too_many = spark.createDataFrame([(1, 1, 21, 1, list(range(1, 22)))], schema)
+    with pytest.raises(Exception, match="too many orders"):
+        V.kemeny_order_scores(V.election_summary(too_many)).count()
+
+
 def test_large_election_beside_small_ones(spark):
     rng = random.Random(3)
     elections = {1: 9, 2: 3, 3: 8, 4: 21}
