@@ -28,10 +28,15 @@ from xxhash import xxh3_64_intdigest
 from quartet.llm.common import whole_text, written
 from quartet.session import ship_package
 
-DEPTH = 5
+#: A gram, seven bytes of context and the coded byte, fills a 64-bit key.
+DEPTH = 7
+#: Grams that share this many context bytes are counted and scored together.
+SHARED = 3
+#: Trees are built over about this many grams at a time.
+TREE_GRAMS = 1 << 17
 END = b"\n"
 #: A block is closed at this many bytes of text; one document is never divided.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 #: Texts are coded in parts of about this many bytes, to keep the arrays small.
 PART_BYTES = 4 << 20
 HALF = np.log(0.5)
@@ -71,6 +76,16 @@ def grams(texts: list[bytes]) -> np.ndarray:
     return gram
 
 
+def pack(values: np.ndarray) -> bytes:
+    """The array, compressed with the first bytes of all values together, then the second."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
+
+
+def unpack(packed: bytes, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
+
+
 def gram_counts(texts: list[bytes], counted: list[bool]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct grams of the texts and how often the counted texts hold each."""
     tally = Tally()
@@ -138,10 +153,23 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + series - np.log(low) - np.log(shift)
 
 
+#: Logarithms of the gamma function at k + 1/2 and k + 1, for the many small counts.
+SMALL = 1 << 12
+GAMMAS = {more: _log_gamma(np.arange(SMALL) + more) for more in (0.5, 1.0)}
+
+
+def _count_log_gamma(n: np.ndarray, more: float) -> np.ndarray:
+    """``_log_gamma(n + more)`` for whole numbers ``n``."""
+    logs = GAMMAS[more][np.minimum(n, SMALL - 1).astype(np.int64)]
+    large = np.flatnonzero(n >= SMALL)
+    logs[large] = _log_gamma(n[large] + more)
+    return logs
+
+
 def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that the Krichevsky-Trofimov estimator gives to all decisions."""
-    return (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5)
-            - _log_gamma(zeros + ones + 1.0) - np.log(np.pi))
+    return (_count_log_gamma(zeros, 0.5) + _count_log_gamma(ones, 0.5)
+            - _count_log_gamma(zeros + ones, 1.0) - np.log(np.pi))
 
 
 class Level:
@@ -175,7 +203,7 @@ class Level:
 
 
 def _levels(gram: np.ndarray, n: np.ndarray) -> tuple[list[Level], list[np.ndarray], np.ndarray]:
-    """The tree from depth ``DEPTH`` up to 2, the places between, and the decisions."""
+    """The tree from depth ``DEPTH`` up to ``SHARED``, the places between, and the decisions."""
     byte = gram & np.uint64(0xFF)
     prefix = (np.uint64(1) << BITS) | (byte[:, None] >> (np.uint64(8) - BITS))
     bit = ((byte[:, None] >> (np.uint64(7) - BITS)) & np.uint64(1)).astype(bool)
@@ -185,13 +213,15 @@ def _levels(gram: np.ndarray, n: np.ndarray) -> tuple[list[Level], list[np.ndarr
     ones = np.bincount(at, weights=each * bit.ravel(), minlength=len(nodes))
     zeros = np.bincount(at, weights=each, minlength=len(nodes)) - ones
     levels, places = [Level(nodes, zeros, ones, None)], [at]
-    for depth in range(DEPTH - 1, 1, -1):
+    for depth in range(DEPTH - 1, SHARED - 1, -1):
         level, at = levels[-1].above(depth)
         levels.append(level)
         places.append(at)
     return levels, places, bit
 
 
+#: The type in which the values of words and grams are sent back.
+VALUES = {"word": np.float64, "gram": np.float32}
 LISTS = "kind string, bucket int, block long, keys binary, n binary"
 TEXTS = "doc_ids array<long>, counted array<boolean>, texts binary"
 
@@ -211,8 +241,8 @@ def cut_into_blocks(docs: DataFrame, counted: Column, buckets: int) -> DataFrame
 
     A row of kind ``text`` holds the documents of one block.  Rows of kind ``word`` and
     ``gram`` hold the keys of one block and bucket with their occurrences in documents
-    where ``counted`` is true.  Grams that share their last two context bytes share
-    their bucket.
+    where ``counted`` is true.  Grams that share their last ``SHARED`` context bytes
+    share their bucket.
     """
     def lists(kind, block, keys, n, dealt_by):
         bucket = ((dealt_by * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(buckets)
@@ -220,7 +250,7 @@ def cut_into_blocks(docs: DataFrame, counted: Column, buckets: int) -> DataFrame
         cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
         for k in np.flatnonzero(np.diff(cuts)):
             some = order[cuts[k]:cuts[k + 1]]
-            yield (kind, int(k), block, keys[some].tobytes(), n[some].tobytes(), None, None, None)
+            yield (kind, int(k), block, pack(keys[some]), pack(n[some]), None, None, None)
 
     def rows(block: int, found: list[tuple]) -> pa.RecordBatch:
         doc_ids, use, texts = map(list, zip(*found))
@@ -230,7 +260,7 @@ def cut_into_blocks(docs: DataFrame, counted: Column, buckets: int) -> DataFrame
         return _batch(f"{LISTS}, {TEXTS}", [
             ("text", None, block, None, None, doc_ids, use, packed),
             *lists("word", block, words, words_n, words),
-            *lists("gram", block, keys, n, keys >> np.uint64(48))])
+            *lists("gram", block, keys, n, _context(keys))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size, found = TaskContext.get().partitionId() << 24, 0, []
@@ -255,49 +285,73 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for kind, bucket, _, keys, n in zip(*(column.to_pylist() for column in batch.columns)):
             tallies.setdefault((kind, bucket), Tally()).add(
-                np.frombuffer(keys, np.uint64), np.frombuffer(n, np.int64))
+                unpack(keys, np.uint64), unpack(n, np.int64))
     for (kind, bucket), tally in tallies.items():
         keys, n = tally.sums()
         yield _batch(f"{LISTS}, total long, seen long", [
-            (kind, bucket, None, keys.tobytes(), n.tobytes(), int(n.sum()), int((n > 0).sum()))])
+            (kind, bucket, None, pack(keys), pack(n), int(n.sum()), int((n > 0).sum()))])
+
+
+def _context(keys: np.ndarray) -> np.ndarray:
+    """The last ``SHARED`` context bytes of grams."""
+    return keys >> np.uint64(64 - 8 * SHARED)
+
+
+def _trees(keys: np.ndarray) -> Iterator[slice]:
+    """Runs of sorted grams that divide no context of ``SHARED`` bytes."""
+    context = _context(keys)
+    starts = np.unique(np.searchsorted(context, context[::TREE_GRAMS]))
+    yield from map(slice, starts, [*starts[1:], len(keys)])
 
 
 def _tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What contexts of two bytes and more add to each node of depth 1."""
+    """What contexts of ``SHARED`` bytes and more add to each node one byte shorter."""
     for batch in batches:
-        for keys, n in zip(*(column.to_pylist() for column in batch.columns)):
-            deep = _levels(np.frombuffer(keys, np.uint64), np.frombuffer(n, np.int64))[0][-1]
-            nodes, at = np.unique(deep.nodes & _mask(1), return_inverse=True)
-            sums = [np.bincount(at, weights=w, minlength=len(nodes))
-                    for w in (deep.zeros, deep.ones, deep.weighted)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes.view(np.int64)), *map(pa.array, sums)],
-                ["node", "zeros", "ones", "deeper"])
+        for packed, packed_n in zip(*(column.to_pylist() for column in batch.columns)):
+            keys, n = unpack(packed, np.uint64), unpack(packed_n, np.int64)
+            for tree in _trees(keys):
+                deep = _levels(keys[tree], n[tree])[0][-1]
+                nodes, at = np.unique(deep.nodes & _mask(SHARED - 1), return_inverse=True)
+                sums = [np.bincount(at, weights=w, minlength=len(nodes))
+                        for w in (deep.zeros, deep.ones, deep.weighted)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(nodes.view(np.int64)), *map(pa.array, sums)],
+                    ["node", "zeros", "ones", "deeper"])
 
 
 def shortest_contexts(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes of depth 1 and their mixing state after the depths 0 and 1.
+    """The nodes of depth ``SHARED - 1`` and their mixing state after all depths up to it.
 
-    These depths join all buckets; at most 65,535 nodes pass through Spark's driver.
+    These depths join all buckets, so their nodes pass through Spark's driver: at most
+    255 for each pair of bytes that text can hold, however many documents there are.
     """
     rows = counts.select("keys", "n").mapInArrow(
         _tops, "node long, zeros double, ones double, deeper double").groupBy("node").agg(
-        F.sum("zeros"), F.sum("ones"), F.sum("deeper")).collect()
-    nodes = np.array([r[0] for r in rows], dtype=np.int64).view(np.uint64)
-    zeros, ones, deeper = np.array([r[1:] for r in rows], dtype=float).reshape(-1, 3).T
+        F.sum("zeros"), F.sum("ones"), F.sum("deeper")).toArrow()
+    nodes, zeros, ones, deeper = (column.to_numpy() for column in rows.columns)
+    nodes = nodes.view(np.uint64)
     order = np.argsort(nodes)
-    one = Level(nodes[order], zeros[order], ones[order], deeper[order])
-    root, at = one.above(0)
-    start = np.array([np.zeros(len(root.nodes)), np.ones(len(root.nodes)),
-                      np.full(len(root.nodes), 0.5)])
-    return one.nodes, one.mix(root.mix(start)[:, at])
+    levels, places = [Level(nodes[order], zeros[order], ones[order], deeper[order])], []
+    for depth in range(SHARED - 2, -1, -1):
+        level, at = levels[-1].above(depth)
+        levels.append(level)
+        places.append(at)
+    root = len(levels[-1].nodes)
+    state = levels[-1].mix(np.array([np.zeros(root), np.ones(root), np.full(root, 0.5)]))
+    for level, at in zip(levels[-2::-1], places[::-1]):
+        state = level.mix(state[:, at])
+    return levels[0].nodes, state
 
 
 def gram_logs(keys: np.ndarray, n: np.ndarray, top: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """The log10 probability of each gram's byte after its context."""
+    return np.concatenate([_tree_logs(keys[tree], n[tree], top) for tree in _trees(keys)])
+
+
+def _tree_logs(keys: np.ndarray, n: np.ndarray, top: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     levels, places, bit = _levels(keys, n)
     known, states = top
-    state = states[:, np.searchsorted(known, levels[-1].nodes & _mask(1))]
+    state = states[:, np.searchsorted(known, levels[-1].nodes & _mask(SHARED - 1))]
     for level, place in zip(levels[::-1], [*places[:0:-1], None]):
         state = level.mix(state)
         if place is not None:
@@ -306,8 +360,19 @@ def gram_logs(keys: np.ndarray, n: np.ndarray, top: tuple[np.ndarray, np.ndarray
     return np.log10(np.where(bit, one_next, 1 - one_next)).sum(axis=1)
 
 
+def _look_up(keys: np.ndarray, logs: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """The values of the asked keys, searched in their order, which is several times faster."""
+    order = np.argsort(asked)
+    found = np.empty(len(asked))
+    found[order] = logs[np.searchsorted(keys, asked[order])]
+    return found
+
+
 def _answer(blocks: DataFrame, sums: DataFrame, buckets: int) -> DataFrame:
-    """The values of each block's keys: log10(count + 1) of words, log10 odds of grams."""
+    """The values of each block's keys: log10(count + 1) of words, log10 probability of grams.
+
+    Those of grams are sent in single precision.
+    """
     top = blocks.sparkSession.sparkContext.broadcast(shortest_contexts(sums.where("kind = 'gram'")))
     lists = sums.select("kind", "bucket", F.lit(-1).cast("long").alias("block"), "keys", "n").unionByName(
         blocks.where("kind != 'text'").select("kind", "bucket", "block", "keys",
@@ -317,15 +382,15 @@ def _answer(blocks: DataFrame, sums: DataFrame, buckets: int) -> DataFrame:
         known = values = None
         for batch in batches:
             for kind, _, block, keys, n in zip(*(column.to_pylist() for column in batch.columns)):
-                asked = np.frombuffer(keys, np.uint64)
+                asked = unpack(keys, np.uint64)
                 if block == -1:
-                    known, counts = asked, np.frombuffer(n, np.int64)
-                    values = (gram_logs(known, counts, top.value) if kind == "gram"
-                              else np.log10(counts + 1.0))
+                    known, counts = asked, unpack(n, np.int64)
+                    values = (gram_logs(known, counts, top.value).astype(VALUES["gram"])
+                              if kind == "gram" else np.log10(counts + 1.0))
                 else:
                     found = values[np.searchsorted(known, asked)]
                     yield _batch("kind string, of_block long, keys binary, value binary",
-                                 [(kind, block, keys, found.tobytes())])
+                                 [(kind, block, keys, pack(found))])
 
     return (lists.repartitionById(buckets, F.col("bucket"))
             .sortWithinPartitions("kind", "bucket", "block")
@@ -361,9 +426,10 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         values = {}
         for kind in ("word", "gram"):
             some = found.filter(pa.array([k == kind for k in found["kind"].to_pylist()]))
-            keys = np.frombuffer(b"".join(some["keys"].to_pylist()), np.uint64)
+            keys, value = (np.concatenate([unpack(packed.as_py(), dtype) for packed in some[name]])
+                           for name, dtype in (("keys", np.uint64), ("value", VALUES[kind])))
             order = np.argsort(keys)
-            values[kind] = keys[order], np.frombuffer(b"".join(some["value"].to_pylist()))[order]
+            values[kind] = keys[order], value[order]
         texts = zstandard.decompress(block["texts"][0].as_py()).splitlines(keepends=True)
         words = dict.fromkeys(word for text in texts for word in _tokens(text))
         keys, logs = values["word"]
@@ -372,7 +438,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         rows = []
         for part in parts(texts):
             size = np.array([len(text) for text in texts[part]])
-            coded = logs[np.searchsorted(keys, grams(texts[part]))]
+            coded = _look_up(keys, logs, grams(texts[part]))
             for text, log in zip(texts[part], np.add.reduceat(coded, np.cumsum(size) - size)):
                 log_counts = np.array([words[word] for word in _tokens(text)])
                 n = len(log_counts)
