@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from quartet.llm.common import whole_text, written
+from quartet.llm.common import small_arrow_batches, whole_text, written
 from quartet.session import ship_package
 
 #: A gram, seven bytes of context and the coded byte, fills a 64-bit key.
@@ -34,13 +34,15 @@ DEPTH = 7
 SHARED = 3
 #: Trees are built over about this many grams at a time.
 TREE_GRAMS = 1 << 17
+#: Sorted lists are merged in ranges of about this many keys of the longest, to save memory.
+MERGED_KEYS = 1 << 18
 END = b"\n"
 #: A block is closed at this many bytes of text; one document is never divided.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 32 << 20
 #: Texts are coded in parts of about this many bytes, to keep the arrays small.
-PART_BYTES = 4 << 20
+PART_BYTES = 2 << 20
 HALF = np.log(0.5)
-BITS = np.arange(8, dtype=np.uint64)
+BITS = np.arange(8, dtype=np.uint64)[:, None]
 
 
 def _mask(depth: int) -> np.uint64:
@@ -62,17 +64,15 @@ def grams(texts: list[bytes]) -> np.ndarray:
     """Every byte of the texts with its context, in order.
 
     The highest byte of a gram is the byte before, the next the one before that, and
-    so on; the lowest is the coded byte.  Texts end in ``END``; contexts stop there.
+    so on; the lowest is the coded byte.  Texts end in ``END``; contexts reach back to
+    the end before the text.
     """
-    text = np.frombuffer(END + b"".join(texts), dtype=np.uint8)
-    gram = text[1:].astype(np.uint64)
-    open_ = np.ones(len(gram), dtype=bool)
-    for back in range(1, DEPTH + 1):
-        before = np.zeros(len(gram), dtype=np.uint8)
-        before[back - 1:] = text[:len(text) - back]
-        before *= open_
-        gram |= before.astype(np.uint64) << np.uint64(64 - 8 * back)
-        open_ &= before != END[0]
+    coded = b"".join([b"\0" * (DEPTH - 1), END, *texts])
+    windows = np.ndarray(len(coded) - DEPTH, "<u8", coded, strides=(1,))
+    gram = (windows << np.uint64(8)) | (windows >> np.uint64(56))
+    starts = np.cumsum([0, *map(len, texts)])
+    for at in range(DEPTH - 1):
+        gram[starts[starts + at < len(gram)] + at] &= _mask(at + 1)
     return gram
 
 
@@ -107,7 +107,7 @@ def word_counts(texts: list[bytes], counted: list[bool]) -> tuple[np.ndarray, np
             n.update(_tokens(text))
         else:
             n.update(dict.fromkeys(_tokens(text), 0))
-    return _hashes(n), np.fromiter(n.values(), dtype=np.int64, count=len(n))
+    return _add_equal(_hashes(n), np.fromiter(n.values(), dtype=np.int64, count=len(n)))
 
 
 def _tokens(text: bytes) -> list[bytes]:
@@ -119,8 +119,16 @@ def _hashes(words: Counter[bytes] | dict[bytes, int]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
+def _add_equal(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, with the sum of each one's numbers."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return keys[first], np.add.reduceat(n[order], first)
+
+
 class Tally:
-    """Adds up counts by key, holding little more than the distinct keys."""
+    """Adds up counts by key, from lists in key order, holding little more than the distinct keys."""
 
     def __init__(self) -> None:
         self._parts: list[tuple[np.ndarray, np.ndarray]] = []
@@ -134,9 +142,14 @@ class Tally:
 
     def sums(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct keys in order, and their counts."""
-        keys, at = np.unique(np.concatenate([k for k, _ in self._parts]), return_inverse=True)
-        n = np.bincount(at, weights=np.concatenate([n for _, n in self._parts]),
-                        minlength=len(keys)).astype(np.int64)
+        bounds = max((keys for keys, _ in self._parts), key=len)[MERGED_KEYS::MERGED_KEYS]
+        cuts = [[0, *np.searchsorted(keys, bounds), len(keys)] for keys, _ in self._parts]
+        merged = []
+        for at in range(len(bounds) + 1):
+            runs = [slice(*cut[at:at + 2]) for cut in cuts]
+            merged.append(_add_equal(*(np.concatenate([part[which][run] for part, run in zip(
+                self._parts, runs)]) for which in (0, 1))))
+        keys, n = map(np.concatenate, zip(*merged))
         self._parts, self._waiting, self._distinct = [(keys, n)], 0, len(keys)
         return keys, n
 
@@ -203,13 +216,17 @@ class Level:
 
 
 def _levels(gram: np.ndarray, n: np.ndarray) -> tuple[list[Level], list[np.ndarray], np.ndarray]:
-    """The tree from depth ``DEPTH`` up to ``SHARED``, the places between, and the decisions."""
+    """The tree from depth ``DEPTH`` up to ``SHARED``, the places between, and the decisions.
+
+    Grams are distinct and in order.
+    """
     byte = gram & np.uint64(0xFF)
-    prefix = (np.uint64(1) << BITS) | (byte[:, None] >> (np.uint64(8) - BITS))
-    bit = ((byte[:, None] >> (np.uint64(7) - BITS)) & np.uint64(1)).astype(bool)
-    node = ((gram & ~np.uint64(0xFF))[:, None] | prefix).ravel()
-    nodes, at = np.unique(node, return_inverse=True)
-    each = np.repeat(n.astype(float), 8)
+    prefix = (np.uint64(1) << BITS) | (byte >> (np.uint64(8) - BITS))
+    bit = ((byte >> (np.uint64(7) - BITS)) & np.uint64(1)).astype(bool)
+    node = ((gram & ~np.uint64(0xFF)) | prefix).ravel()  # equal ones are neighbours
+    first = np.diff(node, prepend=~node[:1]) != 0
+    nodes, at = node[first], np.cumsum(first) - 1
+    each = np.tile(n.astype(float), 8)
     ones = np.bincount(at, weights=each * bit.ravel(), minlength=len(nodes))
     zeros = np.bincount(at, weights=each, minlength=len(nodes)) - ones
     levels, places = [Level(nodes, zeros, ones, None)], [at]
@@ -223,6 +240,7 @@ def _levels(gram: np.ndarray, n: np.ndarray) -> tuple[list[Level], list[np.ndarr
 #: The type in which the values of words and grams are sent back.
 VALUES = {"word": np.float64, "gram": np.float32}
 LISTS = "kind string, bucket int, block long, keys binary, n binary"
+ANSWERS = "kind string, bucket int, of_block long, value binary"
 TEXTS = "doc_ids array<long>, counted array<boolean>, texts binary"
 
 
@@ -236,6 +254,15 @@ def _batch(schema: str, rows: list[tuple]) -> pa.RecordBatch:
         [pa.array(column, types[kind]) for column, kind in zip(zip(*rows), kinds)], list(names))
 
 
+def _deal(kind: str, keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts distinct keys by bucket, and where each bucket begins in it."""
+    by = _context(keys) if kind == "gram" else keys
+    bucket = ((by * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(buckets)
+    bucket = bucket.astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
+
+
 def cut_into_blocks(docs: DataFrame, counted: Column, buckets: int) -> DataFrame:
     """Write the coded texts in blocks, with the words and grams that each block holds.
 
@@ -244,10 +271,8 @@ def cut_into_blocks(docs: DataFrame, counted: Column, buckets: int) -> DataFrame
     where ``counted`` is true.  Grams that share their last ``SHARED`` context bytes
     share their bucket.
     """
-    def lists(kind, block, keys, n, dealt_by):
-        bucket = ((dealt_by * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(buckets)
-        order = np.lexsort((keys, bucket))
-        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+    def lists(kind, block, keys, n):
+        order, cuts = _deal(kind, keys, buckets)
         for k in np.flatnonzero(np.diff(cuts)):
             some = order[cuts[k]:cuts[k + 1]]
             yield (kind, int(k), block, pack(keys[some]), pack(n[some]), None, None, None)
@@ -255,12 +280,10 @@ def cut_into_blocks(docs: DataFrame, counted: Column, buckets: int) -> DataFrame
     def rows(block: int, found: list[tuple]) -> pa.RecordBatch:
         doc_ids, use, texts = map(list, zip(*found))
         packed = zstandard.compress(b"".join(texts), 1)
-        words, words_n = word_counts(texts, use)
-        keys, n = gram_counts(texts, use)
         return _batch(f"{LISTS}, {TEXTS}", [
             ("text", None, block, None, None, doc_ids, use, packed),
-            *lists("word", block, words, words_n, words),
-            *lists("gram", block, keys, n, _context(keys))])
+            *lists("word", block, *word_counts(texts, use)),
+            *lists("gram", block, *gram_counts(texts, use))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size, found = TaskContext.get().partitionId() << 24, 0, []
@@ -276,7 +299,8 @@ def cut_into_blocks(docs: DataFrame, counted: Column, buckets: int) -> DataFrame
 
     read = docs.select(F.col("doc_id").cast("long"), F.coalesce(counted, F.lit(True)),
                        whole_text(F.col("text")))
-    return written(read.mapInArrow(cut, f"{LISTS}, {TEXTS}"), "text_blocks")
+    with small_arrow_batches(docs.sparkSession):
+        return written(read.mapInArrow(cut, f"{LISTS}, {TEXTS}"), "text_blocks")
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -356,16 +380,8 @@ def _tree_logs(keys: np.ndarray, n: np.ndarray, top: tuple[np.ndarray, np.ndarra
         state = level.mix(state)
         if place is not None:
             state = state[:, place]
-    one_next = (state[0] + state[1] * state[2])[places[0]].reshape(-1, 8)
-    return np.log10(np.where(bit, one_next, 1 - one_next)).sum(axis=1)
-
-
-def _look_up(keys: np.ndarray, logs: np.ndarray, asked: np.ndarray) -> np.ndarray:
-    """The values of the asked keys, searched in their order, which is several times faster."""
-    order = np.argsort(asked)
-    found = np.empty(len(asked))
-    found[order] = logs[np.searchsorted(keys, asked[order])]
-    return found
+    one_next = (state[0] + state[1] * state[2])[places[0]].reshape(8, -1)
+    return np.log10(np.where(bit, one_next, 1 - one_next)).sum(axis=0)
 
 
 def _answer(blocks: DataFrame, sums: DataFrame, buckets: int) -> DataFrame:
@@ -381,7 +397,7 @@ def _answer(blocks: DataFrame, sums: DataFrame, buckets: int) -> DataFrame:
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = values = None
         for batch in batches:
-            for kind, _, block, keys, n in zip(*(column.to_pylist() for column in batch.columns)):
+            for kind, bucket, block, keys, n in zip(*(column.to_pylist() for column in batch.columns)):
                 asked = unpack(keys, np.uint64)
                 if block == -1:
                     known, counts = asked, unpack(n, np.int64)
@@ -389,12 +405,11 @@ def _answer(blocks: DataFrame, sums: DataFrame, buckets: int) -> DataFrame:
                               if kind == "gram" else np.log10(counts + 1.0))
                 else:
                     found = values[np.searchsorted(known, asked)]
-                    yield _batch("kind string, of_block long, keys binary, value binary",
-                                 [(kind, block, keys, pack(found))])
+                    yield _batch(ANSWERS, [(kind, bucket, block, pack(found))])
 
     return (lists.repartitionById(buckets, F.col("bucket"))
             .sortWithinPartitions("kind", "bucket", "block")
-            .mapInArrow(answer, "kind string, of_block long, keys binary, value binary"))
+            .mapInArrow(answer, ANSWERS))
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -423,34 +438,49 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     every = np.log10(total + distinct + 1)
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
-        values = {}
-        for kind in ("word", "gram"):
-            some = found.filter(pa.array([k == kind for k in found["kind"].to_pylist()]))
-            keys, value = (np.concatenate([unpack(packed.as_py(), dtype) for packed in some[name]])
-                           for name, dtype in (("keys", np.uint64), ("value", VALUES[kind])))
-            order = np.argsort(keys)
-            values[kind] = keys[order], value[order]
+        def values(kind: str, keys: np.ndarray) -> np.ndarray:
+            """The values sent back for the block's distinct keys, which lie in bucket order."""
+            sent = sorted((bucket, value) for of, bucket, value in zip(
+                *(found[name].to_pylist() for name in ("kind", "bucket", "value"))) if of == kind)
+            value = np.empty(len(keys), VALUES[kind])
+            value[_deal(kind, keys, buckets)[0]] = np.concatenate(
+                [unpack(packed, VALUES[kind]) for _, packed in sent])
+            return value
+
+        def word_scores(texts: list[bytes]) -> list[tuple]:
+            """Tokens, known tokens and base score of each text."""
+            words = dict.fromkeys(word for text in texts for word in _tokens(text))
+            keys, at = np.unique(_hashes(words), return_inverse=True)
+            words = dict(zip(words, values("word", keys)[at].tolist()))
+            scores = []
+            for text in texts:
+                logs = np.array([words[word] for word in _tokens(text)])
+                scores.append((len(logs), int((logs > 0).sum()), logs.sum() - len(logs) * every))
+            return scores
+
+        def tree_scores(texts: list[bytes]) -> list[float]:
+            keys = np.zeros(0, np.uint64)
+            for part in parts(texts):
+                keys = np.union1d(keys, grams(texts[part]))
+            logs, scores = values("gram", keys), []
+            for part in parts(texts):
+                some, at = np.unique(grams(texts[part]), return_inverse=True)
+                each = logs[np.searchsorted(keys, some)][at]
+                ends = np.cumsum([0, *map(len, texts[part])])
+                scores.extend(np.add.reduceat(each, ends[:-1], dtype=float).tolist())
+            return scores
+
         texts = zstandard.decompress(block["texts"][0].as_py()).splitlines(keepends=True)
-        words = dict.fromkeys(word for text in texts for word in _tokens(text))
-        keys, logs = values["word"]
-        words = dict(zip(words, logs[np.searchsorted(keys, _hashes(words))].tolist()))
-        keys, logs = values["gram"]
-        rows = []
-        for part in parts(texts):
-            size = np.array([len(text) for text in texts[part]])
-            coded = _look_up(keys, logs, grams(texts[part]))
-            for text, log in zip(texts[part], np.add.reduceat(coded, np.cumsum(size) - size)):
-                log_counts = np.array([words[word] for word in _tokens(text)])
-                n = len(log_counts)
-                rows.append((n, int((log_counts > 0).sum()), total, log_counts.sum() - n * every,
-                             log, -log / np.log10(2) / len(text)))
-        n_tokens, n_known, train, base, tree, bits = zip(*rows)
+        n_tokens, n_known, base = zip(*word_scores(texts))
+        tree = tree_scores(texts)
+        bits = [-log / np.log10(2) / len(text) for log, text in zip(tree, texts)]
         return pa.table({
             "doc_id": pa.array(block["doc_ids"][0].as_py(), pa.int64()),
             "held_out": pa.array([not use for use in block["counted"][0].as_py()], pa.bool_()),
             "n_tokens": pa.array(n_tokens, pa.int64()), "n_known": pa.array(n_known, pa.int64()),
-            "train_tokens": pa.array(train, pa.int64()), "base_score": pa.array(base, pa.float64()),
-            "score": pa.array(tree, pa.float64()), "bits_per_byte": pa.array(bits, pa.float64())})
+            "train_tokens": pa.array([total] * len(texts), pa.int64()),
+            "base_score": pa.array(base, pa.float64()), "score": pa.array(tree, pa.float64()),
+            "bits_per_byte": pa.array(bits, pa.float64())})
 
     texts = blocks.where("kind = 'text'").select("block", "doc_ids", "counted", "texts")
     return (texts.groupBy("block").cogroup(_answer(blocks, sums, buckets).groupBy("of_block"))

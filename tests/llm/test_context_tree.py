@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -92,6 +92,21 @@ def test_trees_may_be_built_in_any_runs(monkeypatch):
     assert sizes[0] == 1 and sizes[1] > 5
 
 
+def test_tallies_add_up_in_any_ranges(monkeypatch):
+    rng = np.random.default_rng(1)
+    lists = [np.unique(rng.integers(0, 500, 300).astype(np.uint64), return_counts=True) for _ in range(9)]
+    expected = Counter()
+    for keys, n in lists:
+        expected.update(dict(zip(keys.tolist(), n.tolist())))
+    for size in (1 << 18, 7):
+        monkeypatch.setattr(context_tree, "MERGED_KEYS", size)
+        tally = context_tree.Tally()
+        for keys, n in lists:
+            tally.add(keys, n)
+        keys, n = tally.sums()
+        assert list(zip(keys.tolist(), n.tolist())) == sorted(expected.items())
+
+
 def test_packed_arrays_come_back():
     for values in (np.arange(0, 1 << 40, 1 << 33, dtype=np.uint64), np.float32([-1.5, 0.1]), np.zeros(1)):
         assert (context_tree.unpack(context_tree.pack(values), values.dtype) == values).all()
