@@ -69,5 +69,5 @@ def catalog_constraint_report(spark: SparkSession, base: str) -> DataFrame:
 def clean_catalog(spark: SparkSession, base: str) -> DataFrame:
     """Write the typed catalog and, beside it, the titles whose show_id is not unique."""
     typed, conflicts = C.clean_catalog(_titles(spark, base))
-    publish_table(spark, conflicts, "catalog_conflicts")
-    return publish_table(spark, typed, "clean_catalog")
+    publish_table(spark, base, conflicts, "catalog_conflicts")
+    return publish_table(spark, base, typed, "clean_catalog")

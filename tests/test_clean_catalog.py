@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from datetime import date
 
+from quartet.jobs import catalog
 from quartet.plans.catalog import clean_catalog
+from quartet.sources.store import job_store
 
 
 def test_types_repairs_and_conflicts(spark):
@@ -29,3 +31,12 @@ def test_types_repairs_and_conflicts(spark):
         "s3": (None, None, None, None)}
     assert found["s1"]["cast_members"] == ["A", "B", "A"] and found["s1"]["countries"] is None
     assert sorted(r["title"] for r in conflicts.collect()) == ["four", "other"]
+
+
+def test_catalog_and_conflicts_are_published(spark, sf_small):
+    typed = catalog.clean_catalog(spark, sf_small)
+    titles = spark.read.parquet(f"{sf_small}/titles*").distinct()
+    single = titles.groupBy("show_id").count().where("count = 1").count()
+    assert typed.count() == single > 0
+    assert job_store(spark, "clean_catalog", sf_small).table("clean_catalog").count() == single
+    assert "catalog_conflicts" in job_store(spark, "catalog_conflicts", sf_small)
