@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections import namedtuple
+
+import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import functions as F
 
 from quartet.jobs import learning, telemetry, voting
@@ -90,3 +94,24 @@ def test_usage_forecast_beats_the_bar(spark, sf_mid):
     assert all(r.forecast_usage_gb >= 0 for r in joined)
     error = sum(abs(r.actual_usage_gb - r.forecast_usage_gb) for r in joined)
     assert error <= 1.25 * sum(abs(r.actual_usage_gb - r.mean) for r in joined)
+
+
+def test_settings_are_scored_by_counts(spark):
+    Fitted = namedtuple("Fitted", "coefficientMatrix interceptVector")
+    fitted = [(0, Fitted(DenseMatrix(3, 3, [-1, 0, 0, 0, -1, 0, 0, 0, -1]), DenseVector([0, 0, 0]))),
+              (1, Fitted(DenseMatrix(3, 3, [0.0] * 9), DenseVector([0, 1, 2])))]
+    rows = spark.createDataFrame([("train", 1, [1, 2, 3], [1.0, 2.0, 3.0]), ("train", 1, [1, 3, 2], [1.0, 2.0, 3.0]),
+                                  ("valid", 2, [2, 1, 3], [2.0, 1.0, 0.5])],
+                                 "part string, target int, orders array<int>, x array<double>")
+    counts = L._score_settings(rows.withColumn("features", array_to_vector("x")), fitted, [1, 2])
+    assert sorted(map(tuple, counts.collect())) == [
+        (0, "train", 1, 1, 2, 4), (0, "valid", 2, 2, 1, 3), (1, "train", 1, 2, 2, 1), (1, "valid", 2, 2, 1, 3)]
+
+
+def test_kernel_features(spark):
+    x = np.random.default_rng(1).random((5, 7))
+    rows = spark.createDataFrame([(row,) for row in x.tolist()], "x array<double>").select(
+        array_to_vector("x").alias("features"))
+    kernel = L.RandomFourierFeatures(dim=20).fit(rows)
+    found = np.array([r.rff.toArray() for r in kernel.transform(rows).select("rff").collect()])
+    assert found == pytest.approx(np.sqrt(2 / 20) * np.cos(x @ kernel.w.T + kernel.b))
