@@ -115,3 +115,12 @@ def test_kernel_features(spark):
     kernel = L.RandomFourierFeatures(dim=20).fit(rows)
     found = np.array([r.rff.toArray() for r in kernel.transform(rows).select("rff").collect()])
     assert found == pytest.approx(np.sqrt(2 / 20) * np.cos(x @ kernel.w.T + kernel.b))
+
+
+def test_large_training_sets_are_dealt_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(L, "SCORED_ROWS", 10)
+    rows = spark.createDataFrame([(i, [1.0, 2.0], 1 + i % 2, [1, 2]) for i in range(80)],
+                                 "election_id long, mean_ranks array<double>, target int, orders array<int>")
+    train, test, n = L._parts(rows)
+    assert (n, train.count(), test.count()) == (64, 64, 16)
+    assert train.select(F.spark_partition_id()).distinct().count() > 1
