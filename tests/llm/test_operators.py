@@ -9,6 +9,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from quartet.llm.cube_sampling import mix_sources, source_targets
 from quartet.llm.decision_list import apply_quality_rules
 from quartet.llm.exact_dedup import mark_exact_duplicates
 from quartet.llm.html_text import main_text
-from quartet.llm.ngram_join import link_similar_texts
+from quartet.llm.ngram_join import _as_cells, _whole_runs, link_similar_texts
 from quartet.llm.packing import HarmonicPacker
 from quartet.llm.pairwise_quality import classify_quality
 
@@ -181,3 +182,23 @@ def test_split_by_ids_loses_no_document(spark):
     lambda d: score_documents(d, F.lit(False))])
 def test_empty_tables(docs, operator):
     assert operator(docs.limit(0)).count() == 0
+
+
+def test_rows_of_a_key_stay_together():
+    keys = [1, 1, 2, 2, 2, 2, 2, 3, 4, 4, 5]
+    for size in range(1, len(keys) + 1):
+        batches = [pa.record_batch({"key": keys[i:i + size]}) for i in range(0, len(keys), size)]
+        tables = [table["key"].to_pylist() for table in _whole_runs(iter(batches))]
+        assert sum(tables, []) == keys
+        assert all(len(table) <= size + 5 for table in tables)
+        assert not any(set(a) & set(b) for a, b in zip(tables, tables[1:]))
+
+
+def test_texts_that_meet_often_are_compared_once():
+    met = pa.table({"key": [7, 7, 8, 8, 9, 9, 9, 10, 11, 11], "doc_id": [1, 2, 2, 1, 1, 2, 3, 4, 1, 2],
+                    "level": [5, 5, 5, 5, 5, 5, 5, 5, 6, 6]})
+    cells = {}
+    for row in _as_cells(met).to_pylist():
+        cells.setdefault(row["key"], []).append((row["level"], row["doc_id"]))
+    assert sorted(map(sorted, cells.values())) == [
+        [(5, 1), (5, 2)], [(5, 1), (5, 2), (5, 3)], [(6, 1), (6, 2)]]
