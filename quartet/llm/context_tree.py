@@ -15,7 +15,7 @@ of words or contexts has to fit into one machine, and texts move only once.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -384,6 +384,21 @@ def _tree_logs(keys: np.ndarray, n: np.ndarray, top: tuple[np.ndarray, np.ndarra
     return np.log10(np.where(bit, one_next, 1 - one_next)).sum(axis=0)
 
 
+def text_logs(texts: list[bytes], values: Callable[[np.ndarray], np.ndarray]) -> list[float]:
+    """The sum over each text's grams of their values, which are asked for once per block.
+
+    ``values`` gets the distinct grams in order.
+    """
+    keys, _ = gram_counts(texts, [True] * len(texts))
+    logs, scores = values(keys), []
+    for part in parts(texts):
+        some, at = np.unique(grams(texts[part]), return_inverse=True)
+        each = logs[np.searchsorted(keys, some)][at]
+        ends = np.cumsum([0, *map(len, texts[part])])
+        scores.extend(np.add.reduceat(each, ends[:-1], dtype=float).tolist())
+    return scores
+
+
 def _answer(blocks: DataFrame, sums: DataFrame, buckets: int) -> DataFrame:
     """The values of each block's keys: log10(count + 1) of words, log10 probability of grams.
 
@@ -458,21 +473,9 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
                 scores.append((len(logs), int((logs > 0).sum()), logs.sum() - len(logs) * every))
             return scores
 
-        def tree_scores(texts: list[bytes]) -> list[float]:
-            keys = np.zeros(0, np.uint64)
-            for part in parts(texts):
-                keys = np.union1d(keys, grams(texts[part]))
-            logs, scores = values("gram", keys), []
-            for part in parts(texts):
-                some, at = np.unique(grams(texts[part]), return_inverse=True)
-                each = logs[np.searchsorted(keys, some)][at]
-                ends = np.cumsum([0, *map(len, texts[part])])
-                scores.extend(np.add.reduceat(each, ends[:-1], dtype=float).tolist())
-            return scores
-
         texts = zstandard.decompress(block["texts"][0].as_py()).splitlines(keepends=True)
         n_tokens, n_known, base = zip(*word_scores(texts))
-        tree = tree_scores(texts)
+        tree = text_logs(texts, lambda keys: values("gram", keys))
         bits = [-log / np.log10(2) / len(text) for log, text in zip(tree, texts)]
         return pa.table({
             "doc_id": pa.array(block["doc_ids"][0].as_py(), pa.int64()),

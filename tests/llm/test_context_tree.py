@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -107,6 +108,17 @@ def test_tallies_add_up_in_any_ranges(monkeypatch):
         assert list(zip(keys.tolist(), n.tolist())) == sorted(expected.items())
 
 
+def test_blocks_of_many_parts_are_scored_in_linear_time(monkeypatch):
+    monkeypatch.setattr(context_tree, "PART_BYTES", 100)
+    rng = random.Random(6)
+    texts = [bytes(rng.choices(b"abcdefghij ", k=100)) + b"\n" for _ in range(4000)]
+    asked, start = [], time.perf_counter()
+    scores = context_tree.text_logs(texts, lambda keys: asked.append(keys) or (keys & np.uint64(0xFF)).astype(float))
+    assert time.perf_counter() - start < 20
+    assert scores == [sum(text) for text in texts]
+    assert len(asked) == 1 and (np.diff(asked[0]) > 0).all()
+
+
 def test_packed_arrays_come_back():
     for values in (np.arange(0, 1 << 40, 1 << 33, dtype=np.uint64), np.float32([-1.5, 0.1]), np.zeros(1)):
         assert (context_tree.unpack(context_tree.pack(values), values.dtype) == values).all()
