@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quartet.llm.chat_format import conversation_digests, format_conversations
+from quartet.llm import pairwise_quality
 from quartet.llm.common import repeat_documents, split_by_ids
 from quartet.llm.context_tree import score_documents
 from quartet.llm.cube_sampling import mix_sources, source_targets
@@ -22,7 +23,7 @@ from quartet.llm.exact_dedup import mark_exact_duplicates
 from quartet.llm.html_text import main_text
 from quartet.llm.ngram_join import _as_cells, _whole_runs, link_similar_texts
 from quartet.llm.packing import HarmonicPacker
-from quartet.llm.pairwise_quality import classify_quality
+from quartet.llm.pairwise_quality import classify_quality, preference_pairs
 
 SCHEMA = "doc_id long, text string, source string, words string, n long"
 
@@ -125,6 +126,25 @@ def test_quality_without_labels(docs, rows):
     assert {r.score for r in scored} == {0.5}
 
 
+def test_quality_pairs_hold_every_labelled_text(spark, monkeypatch):
+    monkeypatch.setattr(pairwise_quality, "LEAST_PAIRS", 1)
+    rows = spark.createDataFrame([(i, int(i % 4 == 0), [i]) for i in range(25_000)],
+                                 "doc_id long, quality int, bins array<int>")
+    pairs = preference_pairs(rows, 6250, 18_750)
+    better, worse = ({r[0] for r in pairs.select(F.col(name)[0]).distinct().collect()} for name in ("better", "worse"))
+    assert better == set(range(0, 25_000, 4)) and worse == set(range(25_000)) - better
+    assert pairs.count() == pairs.distinct().count() == 5 * 18_750
+
+
+def test_quality_is_learned_from_labels(spark):
+    """Made-up texts: bad ones shout."""
+    docs = spark.createDataFrame([(i, "some words stand here" + "!" * (i % 3) * 2) for i in range(90)],
+                                 "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("quality"))
+    found = classify_quality(docs, labels, F.col("doc_id") < 30).collect()
+    assert all(r.predicted == (r.doc_id % 3 == 0) and 0 < r.score < 1 for r in found) and len(found) == 90
+
+
 def test_main_text_leaves_furniture_out():
     page = ("<html><head><title>t</title></head><body><div class='cookie-notice'>We use cookies</div>"
             "<nav><a href=x>Home</a></nav><div id=content><h1>Title</h1><p>First &amp; long, with commas, "
