@@ -1,8 +1,8 @@
 """Statistics over whole columns without gathering a column into one task.
 
 * ``exact_percentiles`` finds exact, linearly interpolated quantiles by distributed
-  selection: a mergeable quantile sketch brackets each wanted order statistic,
-  exact counts confirm the bracket, and running totals over the distinct values
+  selection: a mergeable quantile sketch of some rows brackets each wanted order statistic,
+  exact counts over all rows confirm the bracket, and running totals over the distinct values
   inside it find the rank.  Spark's ``percentile`` aggregate would instead hold every distinct
   value of a group in one task's memory.
 * ``column_modes`` finds the most frequent value of several columns in one
@@ -13,12 +13,16 @@
 
 from __future__ import annotations
 
+import functools
 import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: About this many rows are sketched to bracket the order statistics of a whole table.
+SKETCHED_ROWS = 250_000
+
 
 @dataclass
 class _Target:
@@ -48,9 +52,17 @@ def _series_values(series: dict[str, tuple[Column, Column | None]], key: str) ->
     return value if where is None else F.when(where, value)
 
 
+def _reach(p: float, n: int, share: float, accuracy: int) -> tuple[float, float]:
+    """Where in a sketch of this share of ``n`` values the quantile at ``p`` must be sought."""
+    margin = 3.0 / accuracy
+    if share < 1.0:
+        margin += 4.0 * math.sqrt(p * (1.0 - p) / (share * n))
+    return p - margin, p + margin
+
+
 def exact_percentiles(df: DataFrame, series: dict[str, tuple[Column, Column | None]],
                       probs: dict[str, list[float]], accuracy: int = 10000,
-                      max_collect: int = 50000, max_rounds: int = 6) -> dict:
+                      max_collect: int = 1_000_000, max_rounds: int = 6) -> dict:
     """Exact quantiles with linear interpolation between order statistics.
 
     ``series`` maps a name to ``(value, where)``: the values are ``value`` over rows
@@ -59,34 +71,34 @@ def exact_percentiles(df: DataFrame, series: dict[str, tuple[Column, Column | No
     at p sits at 0-based position p x (n - 1).
 
     Returns ``{(name, p): value}`` (None for an empty series) and the counts under
-    ``{(name, "n"): n}``.  Every round is one Spark job over all series at once;
-    brackets shrink until they hold at most ``max_collect`` rows or cannot shrink for
+    ``{(name, "n"): n}``.  Every round is one Spark job over all series at once.  Sketching
+    costs far more than counting, so the first brackets come from ``SKETCHED_ROWS`` rows,
+    wide enough for what a sample may miss; counts over all rows then confirm or widen them.
+    Brackets shrink until they hold at most ``max_collect`` rows or cannot shrink for
     repeated values, which are counted and never gathered.  One value per wanted order
     statistic is read back to the Spark driver.
     """
     names = list(probs)
-    vals = {k: _series_values(series, k) for k in names}
-    margin = 3.0 / accuracy
-    # Round 1: counts and a sketch bracket around every wanted probability.
-    aggs = [F.count(vals[k]).alias(f"n_{i}") for i, k in enumerate(names)]
-    for i, k in enumerate(names):
-        ps = sorted({min(1.0, max(0.0, q)) for p in probs[k] for q in (p - margin, p + margin)})
-        aggs.append(F.percentile_approx(vals[k], ps, accuracy).alias(f"q_{i}"))
-    row = df.agg(*aggs).first()
+    df = df.select(*[_series_values(series, k).alias(f"v{i}") for i, k in enumerate(names)])
+    vals = {k: F.col(f"v{i}") for i, k in enumerate(names)}
+    row = df.agg(F.count("*").alias("rows"), *[F.count(vals[k]).alias(f"n_{i}") for i, k in enumerate(names)]).first()
     counts = {k: int(row[f"n_{i}"]) for i, k in enumerate(names)}
+    share = min(1.0, SKETCHED_ROWS / max(row["rows"], 1))
+    filled = [k for k in names if counts[k]]
     targets: dict[tuple[str, int], _Target] = {}
-    for i, k in enumerate(names):
-        n = counts[k]
-        if n == 0:
-            continue
-        ps = sorted({min(1.0, max(0.0, q)) for p in probs[k] for q in (p - margin, p + margin)})
-        sketch = dict(zip(ps, row[f"q_{i}"]))
-        for p in probs[k]:
-            pos = p * (n - 1)
-            for r in {math.floor(pos), math.ceil(pos)}:
-                lo = sketch[min(1.0, max(0.0, p - margin))]
-                hi = sketch[min(1.0, max(0.0, p + margin))]
-                targets.setdefault((k, r), _Target(k, r, lo, hi))
+    if filled:
+        ends = {k: [end for p in probs[k] for end in _reach(p, counts[k], share, accuracy)] for k in filled}
+        sketches = (df if share == 1.0 else df.sample(share, seed=1)).agg(*[
+            F.percentile_approx(vals[k], [min(1.0, max(0.0, end)) for end in ends[k]], accuracy).alias(f"q_{i}")
+            for i, k in enumerate(filled)]).first()
+        for k, sketch in zip(filled, sketches):
+            # Beyond its ends, and for a series that it lacks, a sample says nothing.
+            found = [value if 0.0 <= end <= 1.0 or share == 1.0 else None
+                     for end, value in zip(ends[k], sketch or [None] * len(ends[k]))]
+            for p, lo, hi in zip(probs[k], found[::2], found[1::2]):
+                pos = p * (counts[k] - 1)
+                for r in {math.floor(pos), math.ceil(pos)}:
+                    targets.setdefault((k, r), _Target(k, r, lo, hi))
     _refine(df, vals, counts, targets, accuracy, max_collect, max_rounds)
     out: dict = {}
     for k in names:
@@ -104,15 +116,16 @@ def exact_percentiles(df: DataFrame, series: dict[str, tuple[Column, Column | No
 
 
 def _verify(df: DataFrame, vals: dict, counts: dict, pending: list[_Target]) -> None:
+    brackets = {(t.series, t.lo, t.hi): t for t in pending}  # neighbours share theirs
     aggs = []
-    for j, t in enumerate(pending):
+    for t in brackets.values():
         v = vals[t.series]
         below = v < F.lit(t.lo) if t.lo is not None else F.lit(False)
-        aggs += [F.count_if(v.isNotNull() & below).alias(f"b{j}"),
-                 F.count_if(_in_bracket(v, t)).alias(f"i{j}")]
+        aggs += [F.count_if(v.isNotNull() & below), F.count_if(_in_bracket(v, t))]
     row = df.agg(*aggs).first()
-    for j, t in enumerate(pending):
-        below, inside = int(row[f"b{j}"]), int(row[f"i{j}"])
+    counted = dict(zip(brackets, zip(row[::2], row[1::2])))
+    for t in pending:
+        below, inside = counted[t.series, t.lo, t.hi]
         if below <= t.rank < below + inside:
             t.below, t.inside = below, inside
             if t.lo is not None and t.lo == t.hi:
@@ -148,13 +161,12 @@ def _refine(df, vals, counts, targets, accuracy, max_collect, max_rounds) -> Non
     if not rest:
         return
     # Count each value inside the remaining brackets and find the ranks by running totals.
-    picks = F.array(*[
-        F.when(_in_bracket(vals[t.series], t),
-               F.struct(F.lit(j).alias("t"), vals[t.series].cast("double").alias("v"),
-                        F.lit(t.rank - t.below).cast("long").alias("before")))
-        for j, t in enumerate(rest)])
-    values = (df.select(F.explode(F.filter(picks, lambda x: x.isNotNull())).alias("x"))
-              .groupBy("x.t", "x.v", "x.before").count())
+    inside = [_in_bracket(vals[t.series], t) for t in rest]
+    picks = F.array(*[F.struct(F.lit(j).alias("t"), F.when(inside[j], vals[t.series].cast("double")).alias("v"),
+                               F.lit(t.rank - t.below).cast("long").alias("before"))
+                      for j, t in enumerate(rest)])
+    values = (df.where(functools.reduce(Column.__or__, inside)).select(F.inline(picks))
+              .where("v IS NOT NULL").groupBy("t", "v", "before").count())
     running = F.sum("count").over(Window.partitionBy("t").orderBy("v"))
     found = (values.withColumn("running", running).where("running > before")
              .groupBy("t").agg(F.min("v").alias("v")).collect())
