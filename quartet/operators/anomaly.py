@@ -106,27 +106,39 @@ def fit_isolation_forest(df: DataFrame, cols: list[str], trees: int = 200,
     return forest, psi
 
 
-def _path_lengths(x: np.ndarray, nodes: dict) -> np.ndarray:
-    total = np.zeros(x.shape[0])
-    for feature, threshold, left, right, size in nodes.values():
-        pos = np.zeros(x.shape[0], dtype=np.int64)
-        depth = np.zeros(x.shape[0])
-        active = np.ones(x.shape[0], dtype=bool)
-        while active.any():
-            f = feature[pos]
-            leaf = f < 0
-            done = active & leaf
-            if done.any():
-                depth[done] += size[pos[done]]
-                active &= ~leaf
-            if not active.any():
-                break
-            idx = np.flatnonzero(active)
-            go_left = x[idx, f[idx]] < threshold[pos[idx]]
-            pos[idx] = np.where(go_left, left[pos[idx]], right[pos[idx]])
-            depth[idx] += 1
-        total += depth
-    return total / len(nodes)
+def _packed(nodes: list) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A tree for walking many rows at once: its depth, and four values per node.
+
+    They are the feature, the threshold, the right child (the left one comes just before it)
+    and the path length that ends there.  A leaf is its own right child, and no value lies
+    below its threshold, so that a row stays there.
+    """
+    by_number = {node["node"]: node for node in nodes}
+    order, depths = [by_number[0]], [0]
+    feature, threshold, right, length = [], [], [], []
+    for at, node in enumerate(order):  # grows while it is read
+        leaf = node["feature"] < 0
+        if not leaf:
+            order += [by_number[node["left"]], by_number[node["right"]]]
+            depths += [depths[at] + 1] * 2
+        feature.append(0 if leaf else node["feature"])
+        threshold.append(-np.inf if leaf else node["threshold"])
+        right.append(at if leaf else len(order) - 1)
+        length.append(depths[at] + average_path(node["size"]))
+    return max(depths), np.array(feature), np.array(threshold), np.array(right), np.array(length)
+
+
+def _path_lengths(x: np.ndarray, trees: list) -> np.ndarray:
+    """The mean path length of every row over packed trees."""
+    values, starts = np.ascontiguousarray(x).ravel(), np.arange(len(x)) * x.shape[1]
+    total = np.zeros(len(x))
+    for depth, feature, threshold, right, length in trees:
+        at = np.zeros(len(x), dtype=np.int64)
+        for _ in range(depth):
+            below = values.take(starts + feature.take(at)) < threshold.take(at)
+            at = right.take(at) - below
+        total += length.take(at)
+    return total / len(trees)
 
 
 def isolation_forest_flags(df: DataFrame, cols: list[str], trees: int = 200,
@@ -146,14 +158,7 @@ def isolation_forest_flags(df: DataFrame, cols: list[str], trees: int = 200,
     by_tree: dict = {}
     for r in forest:
         by_tree.setdefault(r["tree"], []).append(r)
-    packed = {}
-    for t, rows in by_tree.items():
-        rows.sort(key=lambda r: r["node"])
-        packed[t] = (np.array([r["feature"] for r in rows], dtype=np.int64),
-                     np.array([r["threshold"] for r in rows]),
-                     np.array([r["left"] for r in rows], dtype=np.int64),
-                     np.array([r["right"] for r in rows], dtype=np.int64),
-                     np.array([average_path(r["size"]) for r in rows]))
+    packed = [_packed(nodes) for nodes in by_tree.values()]
     spark = df.sparkSession
     shared = spark.sparkContext.broadcast(packed)
     norm = average_path(psi)

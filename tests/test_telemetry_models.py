@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quartet.jobs import telemetry
+from quartet.operators import anomaly
 from quartet.operators.anomaly import isolation_forest_flags
 from quartet.plans.sql.telemetry import CLEANED, FULL
 
@@ -70,3 +72,20 @@ def test_isolation_forest_ignores_partitioning(spark):
     flagged = [{r["id"] for r in isolation_forest_flags(df.repartition(n), ["m0", "m1", "m2"], trees=20)
                 .where("anomaly_iforest").collect()} for n in (3, 8)]
     assert flagged[0] == flagged[1] and 25 <= len(flagged[0]) <= 75
+
+
+def test_packed_trees_give_the_path_of_each_row():
+    x = np.random.default_rng(3).normal(size=(300, 3)).round(1)
+    names = ["tree", "node", "feature", "threshold", "left", "right", "size"]
+    trees = [[dict(zip(names, node)) for node in anomaly._grow(t, x[t::4], 1, 6)] for t in range(4)]
+    x[0, 1] = np.nan
+
+    def path(row, nodes, at=0):
+        node = nodes[at]
+        if node["feature"] < 0:
+            return anomaly.average_path(node["size"])
+        below = row[node["feature"]] < node["threshold"]
+        return 1 + path(row, nodes, node["left"] if below else node["right"])
+
+    expected = [sum(path(row, nodes) for nodes in trees) / 4 for row in x]
+    assert anomaly._path_lengths(x, [anomaly._packed(nodes) for nodes in trees]) == pytest.approx(expected)
