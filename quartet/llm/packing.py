@@ -14,6 +14,8 @@ from quartet.session import ship_package
 
 #: Rests shorter than this are not given a class of their own.
 SHORTEST_CLASS_PIECE = 64
+#: Documents are encoded in portions of at most this many rows and about this many characters.
+PORTION_ROWS, PORTION_CHARS = 1000, 2_000_000
 SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 
@@ -88,6 +90,16 @@ class HarmonicPacker:
              for name, column in zip(names, columns)], names)
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[str]]]:
+    """Ids and texts of a few documents at a time, which keeps a worker's memory small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PORTION_ROWS):
+            ids, texts = (column.to_pylist() for column in batch.slice(start, PORTION_ROWS).columns)
+            texts = [text or "" for text in texts]
+            for some in text_slices(texts, PORTION_CHARS):
+                yield ids[some], texts[some]
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
                    end_id: int = 1) -> DataFrame:
     """Tokenize whole documents and pack every id into exactly one sequence.
@@ -110,13 +122,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
         tokenizer = shared_tokenizer(tokenizer_path)
         end = np.array([end_id], dtype=ID_TYPE).tobytes()
         packer = HarmonicPacker(capacity, TaskContext.get().partitionId() << 33)
-        for batch in batches:
-            ids = batch.column(0).to_pylist()
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            for some in text_slices(texts):
-                for doc_id, encoded in zip(ids[some], tokenizer.encode(texts[some])):
-                    packer.add(doc_id, encoded + end)
-                yield packer.take()
+        for ids, texts in _portions(batches):
+            for doc_id, encoded in zip(ids, tokenizer.encode(texts)):
+                packer.add(doc_id, encoded + end)
+            yield packer.take()
         packer.finish()
         yield packer.take()
 

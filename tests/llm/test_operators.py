@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quartet.llm.chat_format import conversation_digests, format_conversations
-from quartet.llm import pairwise_quality
+from quartet.llm import packing, pairwise_quality
 from quartet.llm.common import repeat_documents, split_by_ids
 from quartet.llm.context_tree import score_documents
 from quartet.llm.cube_sampling import mix_sources, source_targets
@@ -222,3 +222,11 @@ def test_texts_that_meet_often_are_compared_once():
         cells.setdefault(row["key"], []).append((row["level"], row["doc_id"]))
     assert sorted(map(sorted, cells.values())) == [
         [(5, 1), (5, 2)], [(5, 1), (5, 2), (5, 3)], [(6, 1), (6, 2)]]
+
+
+def test_packing_encodes_few_documents_at_a_time():
+    batch = pa.record_batch([pa.array(range(2500)), pa.array([None] + ["a b"] * 2499)], ["doc_id", "text"])
+    portions = list(packing._portions(iter([batch])))
+    assert max(len(texts) for _, texts in portions) == packing.PORTION_ROWS
+    assert [i for ids, _ in portions for i in ids] == list(range(2500))
+    assert [t for _, texts in portions for t in texts] == [""] + ["a b"] * 2499
