@@ -80,13 +80,19 @@ def impute_measurements(raw: DataFrame, persist: bool = True) -> DataFrame:
 
     Medians (of non-null, non-NaN values) and modes are taken before any filling;
     a text column that is all null is filled with 'Unknown'.  Year, month and hour
-    come from the parsed date and stay null when it is.
+    come from the parsed date and stay null when it is.  Dates are parsed before the rows
+    are persisted, so that later passes over them do not parse again.
     """
     deduped = raw.dropDuplicates()
+    dated = ()
+    if "date" in raw.columns:
+        dated = ("date", "year", "month", "hour")
+        deduped = deduped.withColumn("date", parse_measurement_time("date")).withColumns(
+            {"year": F.year("date"), "month": F.month("date"), "hour": F.hour("date")})
     if persist:
         deduped = deduped.persist(StorageLevel.MEMORY_AND_DISK)
-    nums = numeric_columns(deduped)
-    texts = text_columns(deduped, exclude=("date",))
+    nums = [c for c in numeric_columns(deduped) if c not in dated]
+    texts = text_columns(deduped, exclude=dated)
     med = exact_percentiles(deduped, {c: (nan_to_null(c), None) for c in nums},
                             {c: [0.5] for c in nums}) if nums else {}
     text_nulls = deduped.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in texts]).first() \
@@ -95,9 +101,7 @@ def impute_measurements(raw: DataFrame, persist: bool = True) -> DataFrame:
     cols = []
     for f in deduped.schema.fields:
         c = f.name
-        if c == "date":
-            cols.append(parse_measurement_time(c).alias("date"))
-        elif c in nums:
+        if c in nums:
             m = med[(c, 0.5)]
             filled = nan_to_null(c) if m is None else F.coalesce(nan_to_null(c), F.lit(m))
             cols.append(filled.cast("double").alias(c))
@@ -106,11 +110,7 @@ def impute_measurements(raw: DataFrame, persist: bool = True) -> DataFrame:
             cols.append(F.coalesce(F.col(c), F.lit(fill)).alias(c))
         else:
             cols.append(F.col(c))
-    out = deduped.select(*cols)
-    if "date" in deduped.columns:
-        out = out.withColumns({"year": F.year("date"), "month": F.month("date"),
-                               "hour": F.hour("date")})
-    return out
+    return deduped.select(*cols)
 
 
 def replace_zero_latency(imputed: DataFrame) -> DataFrame:

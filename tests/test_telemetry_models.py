@@ -13,6 +13,7 @@ from quartet.jobs import telemetry
 from quartet.operators import anomaly
 from quartet.operators.anomaly import isolation_forest_flags
 from quartet.plans.sql.telemetry import CLEANED, FULL
+from quartet.plans.telemetry import impute_measurements
 
 from helpers import duck
 
@@ -89,3 +90,14 @@ def test_packed_trees_give_the_path_of_each_row():
 
     expected = [sum(path(row, nodes) for nodes in trees) / 4 for row in x]
     assert anomaly._path_lengths(x, [anomaly._packed(nodes) for nodes in trees]) == pytest.approx(expected)
+
+
+def test_dates_are_parsed_once(spark):
+    """Passes over the imputed rows read dates that were parsed when the rows were persisted."""
+    raw = spark.createDataFrame([("a", "2024-03-07 12:57:49", 1.0), ("a", "2024-03-07 12:57:49", 1.0),
+                                 ("b", "soon", None)], "record_id string, date string, latency_ms double")
+    imputed = impute_measurements(raw)
+    assert sorted((r["record_id"], r["latency_ms"], r["year"], r["month"], r["hour"]) for r in imputed.collect()) == [
+        ("a", 1.0, 2024, 3, 12), ("b", 1.0, None, None, None)]
+    later = imputed._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0]
+    assert "year(" not in later and "RLIKE" not in later
