@@ -70,7 +70,13 @@ def _grow(tree: int, x: np.ndarray, seed: int, max_depth: int) -> list[tuple]:
 def fit_isolation_forest(df: DataFrame, cols: list[str], trees: int = 200,
                          sample_size: int = 256, seed: int = 42) -> tuple[list, int]:
     """Grow the forest; returns (node rows, psi actually used)."""
-    n = df.count()
+    feats = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"f{i}")
+             for i, c in enumerate(cols)]
+    # Chosen by the row's own values, so the choice does not depend on partitions.  The hashes
+    # are persisted: a filter on them would otherwise work out every column several times.
+    rows = df.select(*feats, F.xxhash64(F.lit(seed), *df.columns).alias("_row")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    n = rows.count()
     psi = min(sample_size, n)
     # About four candidate rows per needed row; small inputs are reused across
     # trees (each row goes to ``rep`` distinct trees) instead of starving them.
@@ -78,12 +84,8 @@ def fit_isolation_forest(df: DataFrame, cols: list[str], trees: int = 200,
     frac = min(1.0, target / max(n, 1))
     rep = int(min(trees, max(1, math.ceil(target / max(n, 1)))))
     stride = max(1, trees // rep)
-    feats = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"f{i}")
-             for i, c in enumerate(cols)]
-    # Chosen by the row's own values, so the choice does not depend on partitions.
-    row = F.xxhash64(F.lit(seed), *df.columns)
     first_tree = F.pmod(F.xxhash64("_row", F.lit(1)), F.lit(trees))
-    sampled = (df.select(*feats, row.alias("_row"))
+    sampled = (rows
                .where(F.pmod(F.xxhash64("_row", F.lit(0)), F.lit(1 << 40)) < frac * (1 << 40))
                .withColumn("_t0", first_tree)
                .select("*", F.explode(F.sequence(F.lit(0), F.lit(rep - 1))).alias("_j"))
@@ -103,6 +105,7 @@ def fit_isolation_forest(df: DataFrame, cols: list[str], trees: int = 200,
                                      "size"])
 
     forest = sampled.groupBy("tree").applyInPandas(grow, NODE_SCHEMA).collect()
+    rows.unpersist()
     return forest, psi
 
 

@@ -101,3 +101,17 @@ def test_dates_are_parsed_once(spark):
         ("a", 1.0, 2024, 3, 12), ("b", 1.0, None, None, None)]
     later = imputed._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0]
     assert "year(" not in later and "RLIKE" not in later
+
+
+def test_sampling_for_trees_hashes_rows_once(spark):
+    """Columns that are worked out from others are not worked out again to choose the rows of trees."""
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def derived(number):
+        calls.add(1)
+        return float(number % 17)
+
+    df = spark.range(400).select(F.col("id").cast("double").alias("a"), derived("id").alias("b"))
+    anomaly.fit_isolation_forest(df, ["a", "b"], trees=5, sample_size=16)
+    assert calls.value == 400
